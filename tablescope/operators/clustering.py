@@ -295,111 +295,132 @@ def point_silhouettes(
         F.max(F.when(F.col("label") == F.col("own"), F.col("cnt"))).alias("own_cnt"),
         F.min(F.when(F.col("label") != F.col("own"), F.col("dist_sum") / F.col("cnt"))).alias("b"),
     )
-    a = F.try_divide(F.col("own_sum"), F.col("own_cnt") - 1)
-    s = (
-        F.when(F.col("b").isNull(), F.lit(None).cast("double"))
-        .when(F.col("own_cnt") <= 1, F.lit(0.0))
-        .otherwise(
-            F.coalesce(F.try_divide(F.col("b") - a, F.greatest(a, F.col("b"))), F.lit(0.0))
-        )
-    )
-    return per.select(F.col("key").alias(key), "labeling", "label", s.alias("s"))
+    return per.select(F.col("key").alias(key), "labeling", "label", _silhouette_value().alias("s"))
 
 
-def silhouette_anchor(
-    points: DataFrame,
+def anchor_silhouettes(
+    labelled: DataFrame,
+    n_labelings: int,
+    anchor_rate: Column,
     key: str = "key",
-    group: str = "group",
-    anchors_per_group: int = 2000,
     max_anchors: int = 50_000,
     seed: int = 42,
 ) -> DataFrame:
-    """Estimated silhouette per group and overall: ``(group, n, mean_silhouette)``.
+    """Exact silhouette of anchor points: ``(key, labeling, label, s)``.
 
-    Anchors are the points whose key hash falls below a per-group rate giving
-    about ``anchors_per_group`` anchors (all points of smaller groups). Each
-    anchor's silhouette is exact; a group's estimate is the mean over its
-    anchors and the overall value weights groups by size.
+    Anchors are the points whose key hash falls below ``anchor_rate`` (a
+    column expression, so rates may differ per group). Their features and
+    labels are broadcast (at most ``max_anchors``, checked); each task adds
+    the distances from its points to every anchor, summed per point label,
+    so the work is anchors times points and nothing pairwise is emitted.
     """
-    spark = points.sparkSession
-    sizes = {r[group]: r["n"] for r in points.groupBy(group).agg(F.count(F.lit(1)).alias("n")).collect()}
-    per_group = max(1, min(anchors_per_group, max_anchors // max(1, len(sizes))))
-    rates = {g: min(1.0, per_group / n) for g, n in sizes.items()}
-    rate_map = F.create_map(*[x for g, r in rates.items() for x in (F.lit(g), F.lit(r))])
-    anchors_df = points.where(_hash_unit(key, seed) < rate_map[F.col(group)]).select(
-        key, group, "features"
+    spark = labelled.sparkSession
+    anchors = (
+        labelled.where(_hash_unit(key, seed) < anchor_rate)
+        .select(key, "features", "labels")
+        .limit(max_anchors + 1)
+        .collect()
     )
-    anchors = anchors_df.limit(max_anchors * 2 + 1).collect()
-    if len(anchors) > max_anchors * 2:
-        raise ValueError("anchor sample exceeds its bound")
-    anchors.sort(key=lambda r: (str(r[group]), str(r[key])))
+    if len(anchors) > max_anchors:
+        raise ValueError(f"more than {max_anchors} anchors; lower the anchor rate")
+    anchors.sort(key=lambda r: str(r[key]))
     xa = np.array([r["features"] for r in anchors], dtype=float)
-    ga = [r[group] for r in anchors]
-    groups = sorted(sizes, key=str)
-    gidx = {g: i for i, g in enumerate(groups)}
-    bc = spark.sparkContext.broadcast((xa, groups))
+    bc = spark.sparkContext.broadcast(xa)
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        xa_, groups_ = bc.value
-        gi = {g: i for i, g in enumerate(groups_)}
-        sums = np.zeros((len(xa_), len(groups_)))
-        cnts = np.zeros(len(groups_))
+        xa_ = bc.value
+        acc: dict[tuple[int, str], tuple[np.ndarray, int]] = {}
         for pdf in batches:
-            if len(pdf) == 0:
+            if len(pdf) == 0 or len(xa_) == 0:
                 continue
             x = _features(pdf)
-            idx = np.array([gi[g] for g in pdf[group]])
-            onehot = np.zeros((len(x), len(groups_)))
-            onehot[np.arange(len(x)), idx] = 1.0
-            for start in range(0, len(xa_), 4096):
-                blk = xa_[start : start + 4096]
-                d = np.sqrt(
-                    np.maximum(
-                        np.sum(blk * blk, axis=1)[:, None]
-                        - 2 * blk @ x.T
-                        + np.sum(x * x, axis=1)[None, :],
-                        0.0,
-                    )
+            labels = np.array(pdf["labels"].tolist(), dtype=object)
+            d = np.sqrt(
+                np.maximum(
+                    np.sum(xa_ * xa_, axis=1)[:, None]
+                    - 2 * xa_ @ x.T
+                    + np.sum(x * x, axis=1)[None, :],
+                    0.0,
                 )
-                sums[start : start + 4096] += d @ onehot
-            cnts += onehot.sum(axis=0)
-        yield pd.DataFrame(
-            {
-                "anchor": np.repeat(np.arange(len(xa_)), len(groups_)),
-                "gi": np.tile(np.arange(len(groups_)), len(xa_)),
-                "dist_sum": sums.reshape(-1),
-                "cnt": np.tile(cnts, len(xa_)).astype("int64"),
-            }
-        )
+            )
+            for j in range(n_labelings):
+                col = labels[:, j].astype(str)
+                for lab in np.unique(col):
+                    mask = col == lab
+                    s, c = acc.get((j, lab), (np.zeros(len(xa_)), 0))
+                    acc[(j, lab)] = (s + d[:, mask].sum(axis=1), c + int(mask.sum()))
+        frames = [
+            pd.DataFrame(
+                {"anchor": np.arange(len(xa_)), "labeling": j, "label": lab, "dist_sum": s, "cnt": c}
+            )
+            for (j, lab), (s, c) in acc.items()
+        ]
+        if frames:
+            yield pd.concat(frames, ignore_index=True)
 
-    agg = (
-        points.select(group, "features")
-        .mapInPandas(partial, "anchor int, gi int, dist_sum double, cnt bigint")
-        .groupBy("anchor", "gi")
+    sums = (
+        labelled.select("features", "labels")
+        .mapInPandas(partial, "anchor int, labeling int, label string, dist_sum double, cnt bigint")
+        .groupBy("anchor", "labeling", "label")
         .agg(F.sum("dist_sum").alias("dist_sum"), F.sum("cnt").alias("cnt"))
     )
+    key_type = labelled.schema[key].dataType.simpleString()
     own = spark.createDataFrame(
-        [(i, gidx[g]) for i, g in enumerate(ga)], "anchor int, own int"
+        [(i, r[key], j, str(lab)) for i, r in enumerate(anchors) for j, lab in enumerate(r["labels"])],
+        f"anchor int, {key} {key_type}, labeling int, own string",
     )
-    j = agg.join(own, "anchor")
-    per = j.groupBy("anchor", "own").agg(
-        F.max(F.when(F.col("gi") == F.col("own"), F.col("dist_sum"))).alias("own_sum"),
-        F.max(F.when(F.col("gi") == F.col("own"), F.col("cnt"))).alias("own_cnt"),
-        F.min(
-            F.when((F.col("gi") != F.col("own")) & (F.col("cnt") > 0), F.col("dist_sum") / F.col("cnt"))
-        ).alias("b"),
+    j = sums.join(own, ["anchor", "labeling"])
+    per = j.groupBy("anchor", key, "labeling").agg(
+        F.first("own").alias("label"),
+        F.max(F.when(F.col("label") == F.col("own"), F.col("dist_sum"))).alias("own_sum"),
+        F.max(F.when(F.col("label") == F.col("own"), F.col("cnt"))).alias("own_cnt"),
+        F.min(F.when(F.col("label") != F.col("own"), F.col("dist_sum") / F.col("cnt"))).alias("b"),
     )
+    return per.select(key, "labeling", "label", _silhouette_value().alias("s"))
+
+
+def _silhouette_value() -> Column:
     a = F.try_divide(F.col("own_sum"), F.col("own_cnt") - 1)
-    s = (
+    return (
         F.when(F.col("b").isNull(), F.lit(None).cast("double"))
         .when(F.col("own_cnt") <= 1, F.lit(0.0))
         .otherwise(F.coalesce(F.try_divide(F.col("b") - a, F.greatest(a, F.col("b"))), F.lit(0.0)))
     )
-    by_group = per.groupBy("own").agg(F.avg(s).alias("mean_silhouette"))
+
+
+def silhouette_anchor(
+    points: DataFrame,
+    key: str = "key",
+    group: str = "group",
+    anchors_per_group: int = 2000,
+    max_anchors: int = 50_000,
+    seed: int = 42,
+) -> DataFrame:
+    """Estimated silhouette per group and overall: ``(group, n, mean_silhouette)``.
+
+    About ``anchors_per_group`` anchors are drawn per group (all points of
+    smaller groups), chosen by key hash so the estimate does not depend on
+    partitioning. A group's estimate is the mean over its anchors; the overall
+    value weights the group estimates by group size.
+    """
+    spark = points.sparkSession
+    sizes = {
+        r[group]: r["n"]
+        for r in points.groupBy(group).agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    per_group = max(1, min(anchors_per_group, max_anchors // (2 * max(1, len(sizes)))))
+    rate_map = F.create_map(
+        *[x for g, n in sizes.items() for x in (F.lit(g), F.lit(min(1.0, per_group / n)))]
+    )
+    labelled = points.select(key, "features", F.array(F.col(group).cast("string")).alias("labels"), group)
+    s = anchor_silhouettes(
+        labelled, 1, rate_map[F.col(group)], key=key, max_anchors=max_anchors, seed=seed
+    )
+    by_group = s.groupBy(F.col("label").alias(group)).agg(F.avg("s").alias("mean_silhouette"))
     names = spark.createDataFrame(
-        [(i, str(g), int(sizes[g])) for i, g in enumerate(groups)], f"own int, {group} string, n bigint"
+        [(str(g), int(n)) for g, n in sizes.items()], f"{group} string, n bigint"
     )
-    rows = names.join(by_group, "own", "left")
+    rows = names.join(by_group, group, "left")
     overall = rows.agg(
         F.lit("*").alias(group),
         F.sum("n").cast("bigint").alias("n"),
@@ -438,12 +459,18 @@ def kmeans_sweep(
     seed: int = 42,
     key: str = "key",
     min_rows: int = 10,
+    silhouette: str = "auto",
+    exact_max_rows: int = 50_000,
+    anchors: int = 5000,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Sweep k = 2..min(max_k, n-1): ``(k, wcss, silhouette, is_best, quality)``.
 
     Also returns the labelled points ``(key, features, labels)`` (labels in k
     order) for the cluster label and size sections; ``None`` when the sweep
-    does not run (fewer than 2 features or ``min_rows`` rows).
+    does not run (fewer than 2 features or ``min_rows`` rows). Silhouettes
+    are exact (blocked all-pairs distance sums) up to ``exact_max_rows``
+    points and estimated from ``anchors`` hash-chosen anchor points above,
+    unless ``silhouette`` forces "exact" or "anchor".
     """
     spark = points.sparkSession
     empty = spark.createDataFrame(
@@ -456,7 +483,11 @@ def kmeans_sweep(
     ks = list(range(2, min(max_k, n - 1) + 1))
     models = kmeans_models(points, ks, starts=starts, seed=seed, key=key)
     labelled = assign_clusters(points, models, key=key).persist()
-    sil = point_silhouettes(labelled, len(ks), key=key)
+    if silhouette == "exact" or (silhouette == "auto" and n <= exact_max_rows):
+        sil = point_silhouettes(labelled, len(ks), key=key)
+    else:
+        rate = min(1.0, anchors / n)
+        sil = anchor_silhouettes(labelled, len(ks), F.lit(rate), key=key, seed=seed)
     per_k = sil.groupBy("labeling").agg(F.avg("s").alias("silhouette"))
     ks_df = spark.createDataFrame(
         [(i, k, float(models[k]["wcss"])) for i, k in enumerate(ks)],
