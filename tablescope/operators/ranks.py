@@ -55,7 +55,8 @@ def ranked_counts(
     default it follows the number of distinct values.
     """
     groups = list(group_cols)
-    counts = counts.persist()
+    # counts is recomputed by each use rather than cached: it is one shuffle of
+    # already-combined rows, and nothing stays pinned in executor memory
     nranges = ranges if ranges is not None else _range_count(counts)
     if nranges > 1:
         probs = [i / nranges for i in range(1, nranges)]
