@@ -37,6 +37,18 @@ def _hash_unit(key: str, seed: int, *extra) -> Column:
     )
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition by key when the input has fewer partitions than cores.
+
+    Python-side passes (k-means, silhouettes, forest scoring) run one task per
+    partition, so a small input read from one file would use one core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 # ---------------------------------------------------------------- k-means
 
 
@@ -88,7 +100,7 @@ def kmeans_models(
     ``{"centres": array, "wcss": float, "empty": bool}``.
     """
     spark = points.sparkSession
-    pts = points.select(key, "features").persist()
+    pts = spread(points.select(key, "features"), key).persist()
     n = pts.count()
     dims = len(pts.first()["features"]) if n else 0
     models = [(m, k, s) for m, (k, s) in enumerate((k, s) for k in k_values for s in range(starts))]

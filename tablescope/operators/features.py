@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.operators import ranks
+from tablescope.operators.clustering import spread
 from tablescope.roles import numeric_columns, numeric_long, numeric_value
 
 
@@ -71,7 +72,5 @@ def standardised_features(
     keyed = df.select(F.col(key).alias("_key"), *cols)
     imputed, kept = impute_median(keyed, "_key", cols)
     scaled = standardise(imputed, "_key", kept)
-    return (
-        scaled.select(F.col("_key").alias(key), F.array(*[F.col(c) for c in kept]).alias("features")),
-        kept,
-    )
+    points = scaled.select(F.col("_key").alias(key), F.array(*[F.col(c) for c in kept]).alias("features"))
+    return spread(points, key), kept
