@@ -20,6 +20,7 @@ from tablescope.functions.names import (
     id_name_rule,
 )
 from tablescope.operators import ranks
+from tablescope.operators.categorical import string_value_counts
 from tablescope.operators.describe import moments
 from tablescope.roles import (
     any_long,
@@ -96,12 +97,15 @@ def low_cardinality_categoricals(df: DataFrame, max_distinct: int = 20) -> DataF
 
 
 def distinct_counts_approx(
-    df: DataFrame, rsd: float = 0.01, exact_below: int = 2000
+    df: DataFrame, rsd: float = 0.02, exact_below: int = 1_000_000
 ) -> DataFrame:
     """``(column, rows, approx_distinct, likely_id)`` in one HyperLogLog pass.
 
-    Columns whose estimate is below ``exact_below`` are re-counted exactly, so
-    small cardinalities (where a flag decision is sensitive) carry no error.
+    Columns whose estimate is below ``exact_below`` are re-counted exactly (a
+    value count bounded by that many rows per column), so only very large
+    cardinalities carry the sketch's error. ``rsd`` 0.02 keeps the sketch
+    small (4096 registers per column); 0.01 quadruples it and is several
+    times slower to update.
     """
     cols = df.columns
     spark = df.sparkSession
@@ -197,8 +201,6 @@ def binary_split_choice(df: DataFrame, max_distinct: int = 20) -> DataFrame:
     """
     spark = df.sparkSession
     cols = string_columns(df)
-    from tablescope.operators.categorical import string_value_counts
-
     counts = string_value_counts(df, cols)
     per_col = counts.groupBy("column").agg(F.count(F.lit(1)).alias("d"))
     first_two = ranks.top_k(counts, ["column"], [F.col("value").asc()], 2, rank_name="_vr")
