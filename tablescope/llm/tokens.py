@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -69,27 +70,44 @@ def slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, pa.Array]]:
         first = last
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a slice, and where each text's words begin (one more entry at the end)."""
+def span_hashes(values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each span of ``values``, which depends on its values and their order alone."""
+    power, inverse = _power_tables(len(values) + 1)
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * power[: len(values)], out=total[1:])
+    return mix((total[ends] - total[begins]) * inverse[begins])
+
+
+class Words(NamedTuple):
+    """All words of a slice of texts."""
+
+    #: One hash a word.
+    hashes: np.ndarray
+    #: Where each text's words begin in ``hashes``, with their number at the end.
+    of_text: np.ndarray
+    #: The bytes of the slice, and where each word begins and ends in them.
+    data: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
+
+
+def read_words(texts: pa.Array) -> Words:
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    none = np.empty(0, np.int64)
     if bounds[-1] == bounds[0]:
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        return Words(none.astype(np.uint64), np.zeros(len(texts) + 1, np.int64), none.astype(np.uint8), none, none)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
-    n = len(data)
     letter = ~_BLANK[data]
-    cut = np.zeros(n + 1, bool)  # a word never spans two texts
+    cut = np.zeros(len(data) + 1, bool)  # a word never spans two texts
     cut[bounds] = True
     begins = letter & cut[:-1]
     begins[1:] |= letter[1:] & ~letter[:-1]
     ends = letter & cut[1:]
     ends[:-1] |= letter[:-1] & ~letter[1:]
-    begins, ends = np.flatnonzero(begins), np.flatnonzero(ends)
-    power, inverse = _power_tables(n)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_byte_values()[data] * power[:n], out=total[1:])
-    hashes = mix((total[ends + 1] - total[begins]) * inverse[begins])
-    return hashes, np.searchsorted(begins, bounds)
+    begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    hashes = span_hashes(_byte_values()[data], begins, ends)
+    return Words(hashes, np.searchsorted(begins, bounds), data, begins, ends)
 
 
 def groups(keys: np.ndarray) -> np.ndarray:
