@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablescope.session import checkpoint_root
 from tablescope.sources.tables import read_table
@@ -39,6 +41,27 @@ def small_side(df: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if n <= BROADCAST_ROWS else df
 
 
+def per_text(rows: DataFrame, read: Callable[[pa.Array], Sequence[pa.Array]], columns: str) -> DataFrame:
+    """Put the ``columns`` that ``read`` makes of a batch of texts in the place of column ``text``.
+
+    The other columns of ``rows`` are passed on as they are.
+    """
+    others = [c for c in rows.columns if c != "text"]
+    schema = StructType([*(rows.schema[c] for c in others), *StructType.fromDDL(columns).fields])
+
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = read(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([*map(batch.column, others), *found], names=schema.names)
+
+    return rows.mapInArrow(read_batches, schema)
+
+
+def whole_and_text(docs: DataFrame) -> DataFrame:
+    """Every row as one column ``document``, which keeps its columns apart from new ones, and its ``text``."""
+    return docs.select(F.struct("*").alias("document"), "text")
+
+
 def fold(doc_id: Column, parts: int) -> Column:
     """Which of ``parts`` folds a document belongs to; a missing id belongs to fold 0."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts, F.lit(0))
@@ -71,11 +94,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
     label is missing is not used, and one that is labelled twice counts once, with the higher label.
     """
     chosen = (
-        labels.select("doc_id", F.col(label).cast("int").alias("label"))
+        labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
         .where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1) & ~held_out(F.col("doc_id")))
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(limit)
     )
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return texts.join(F.broadcast(chosen), "doc_id").select("text", "label")

@@ -20,6 +20,9 @@ SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _BLANK = np.zeros(256, bool)
 _BLANK[[32, *range(9, 14)]] = True
+#: All bytes but ASCII letters and those of other characters.
+NOT_LETTER = np.ones(256, bool)
+NOT_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -91,14 +94,15 @@ class Words(NamedTuple):
     ends: np.ndarray
 
 
-def read_words(texts: pa.Array) -> Words:
+def read_words(texts: pa.Array, between: np.ndarray = _BLANK) -> Words:
+    """The words of a slice; ``between`` marks the bytes that separate them."""
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     none = np.empty(0, np.int64)
     if bounds[-1] == bounds[0]:
         return Words(none.astype(np.uint64), np.zeros(len(texts) + 1, np.int64), none.astype(np.uint8), none, none)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
-    letter = ~_BLANK[data]
+    letter = ~between[data]
     cut = np.zeros(len(data) + 1, bool)  # a word never spans two texts
     cut[bounds] = True
     begins = letter & cut[:-1]
@@ -110,6 +114,12 @@ def read_words(texts: pa.Array) -> Words:
     return Words(hashes, np.searchsorted(begins, bounds), data, begins, ends)
 
 
+def beginnings(found: Words, n: int) -> np.ndarray:
+    """One hash for the first ``n`` bytes of each word."""
+    hashes = span_hashes(_byte_values()[found.data], found.begins, np.minimum(found.begins + n, found.ends))
+    return mix(hashes + np.uint64(n))
+
+
 def groups(keys: np.ndarray) -> np.ndarray:
     """Where each run of equal sorted keys begins, with the length at the end."""
     if not len(keys):
