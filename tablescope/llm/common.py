@@ -41,22 +41,27 @@ def small_side(df: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if n <= BROADCAST_ROWS else df
 
 
-def per_text(rows: DataFrame, read: Callable[[pa.Array], Sequence[pa.Array]], columns: str) -> DataFrame:
+def per_text(rows: DataFrame, read: Callable[..., Sequence[pa.Array]], columns: str, taken: Sequence[str] = ("text",)) -> DataFrame:
     """Put the ``columns`` that ``read`` makes of a batch of texts in the place of column ``text``.
 
-    The other columns of ``rows`` are passed on as they are.
+    ``taken`` may name further columns to hand to ``read``. All others are passed on as they are.
     """
-    others = [c for c in rows.columns if c != "text"]
+    others = [c for c in rows.columns if c not in taken]
     schema = StructType([*(rows.schema[c] for c in others), *StructType.fromDDL(columns).fields])
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = read(batch.column("text"))
+            found = read(*map(batch.column, taken))
             yield pa.RecordBatch.from_arrays([*map(batch.column, others), *found], names=schema.names)
 
     return rows.mapInArrow(read_batches, schema)
 
 
+def text_key(text: Column) -> Column:
+    """128 bits that stand for a text."""
+    return F.md5(text.cast("binary"))
+
+
 def whole_and_text(docs: DataFrame) -> DataFrame:
     """Every row as one column ``document``, which keeps its columns apart from new ones, and its ``text``."""
     return docs.select(F.struct("*").alias("document"), "text")

@@ -25,7 +25,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import ascii_lower, documents, let, materialise, small_side, words
+from tablescope.llm.common import ascii_lower, documents, let, materialise, small_side, text_key, words
 from tablescope.sources.tables import read_table
 
 RUN = 5
@@ -149,11 +149,6 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
-def text_key(text: Column) -> Column:
-    """128 bits that stand for a text."""
-    return F.md5(text.cast("binary"))
-
-
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     found = small_side(materialise(contaminated_texts(docs, benchmark).select("text_key").distinct()))
