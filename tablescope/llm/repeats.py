@@ -103,7 +103,7 @@ def shortened(docs: DataFrame) -> DataFrame:
     spans = texts.mapInArrow(_spans, "span long, doc_id long, text_key long, start int, end int")
     place = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "text_key", "start")
     firsts = spans.groupBy("span").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = spans.join(small_side(materialise(firsts)), "span").where(place != F.col("first"))
+    later = spans.join(firsts, "span").where(place != F.col("first"))
     covered = later.groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("start", "end")).alias("covered"), F.array_sort(F.collect_set("first.doc_id")).alias("kept_in")
     )
