@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import documents, held_out, materialise, per_text
+from tablescope.llm.common import documents, held_out, materialise, per_text, small_side
 from tablescope.llm.tokens import NOT_LETTER, slices
 
 #: Length of the longest run, and bits of a run's hash.
@@ -91,7 +91,7 @@ def _sample(docs: DataFrame) -> DataFrame:
     each = max(1, SAMPLE_TEXTS // max(counts.count(), 1))
     # twice the number wanted comes through by hash, and the first of those are taken
     share = F.pmod("place", F.lit(1_000_003)) / 1_000_003
-    likely = known.join(counts, "lang").where(share * F.col("texts") <= 2 * each + 20)
+    likely = known.join(small_side(counts), "lang").where(share * F.col("texts") <= 2 * each + 20)
     first = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
     return likely.withColumn("first", first).where(F.col("first") <= each).select("lang", "first", "text")
 
