@@ -240,14 +240,15 @@ def _read(tree: Tree, frequent: Words, total: int, different: int):
             text = np.repeat(np.arange(n), np.diff(words.of_text))
             # a word is spelled by its letters and what ends it
             spelled = running[words.ends + text + 1] - running[words.begins + text]
-            spelled = 10 ** np.r_[spelled, running[starts[1:]] - running[starts[1:] - 1]]
+            spelled = np.r_[spelled, running[starts[1:]] - running[starts[1:] - 1]] + np.log10(different + 1)
             text = np.r_[text, np.arange(n)]
             keys = np.r_[words.hashes.view(np.int64), np.full(n, END_WORD)]
             counts = np.zeros(len(keys), np.int64)
             if len(frequent.keys):
                 at = np.minimum(np.searchsorted(frequent.keys, keys), len(frequent.keys) - 1)
                 counts = np.where(frequent.keys[at] == keys, frequent.counts[at], 0)
-            score = np.log10((counts + (different + 1) * spelled) / (total + different + 1))
+            # very long words have chances below the smallest number, so sums are formed for known words only
+            score = np.where(counts > 0, np.log10(np.maximum(counts, 1) + 10**spelled), spelled) - np.log10(total + different + 1)
             base = np.log10((counts + 1) / (total + different + 1))
             for column, weights in zip(columns, (None, counts > 0, base, score), strict=True):
                 column.append(np.bincount(text, weights, n))
@@ -280,7 +281,7 @@ def language_model_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     read = per_text(rows, _read(grow(_candidates(counts)), frequent, total, different), columns)
     read = materialise(read.withColumn("row", F.monotonically_increasing_id()))
     rare = words.where(F.floor(F.log2("n") * 8) < least).select("key", "n")
-    by_letters = F.col("spelled").cast("double") * (different + 1)
+    spelled = F.col("spelled").cast("double")
     found = (
         read.select("row", F.explode("others").alias("other"))
         .select("row", "other.key", "other.spelled")
@@ -289,7 +290,7 @@ def language_model_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("more_known"),
             F.sum(F.log10(F.col("n") + 1.0)).alias("more_base"),
-            F.sum(F.log10((F.col("n") + by_letters) / by_letters)).alias("more"),
+            F.sum(F.log10(F.col("n") + F.pow(F.lit(10.0), spelled)) - spelled).alias("more"),
         )
     )
     plus = lambda column, more: (F.col(column) + F.coalesce(more, F.lit(0))).alias(column)
