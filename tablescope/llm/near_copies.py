@@ -275,10 +275,15 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
     Of rows that repeat id and text one is kept; documents without an id are kept unless
     they copy one that has an id.
     """
-    found = near_copies(docs).where("kept").select("doc_id", "text_key").distinct().withColumnsRenamed({"doc_id": "of_doc", "text_key": "of_text"})
+    found = near_copies(docs).where("kept").groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text")).agg(F.count("*").alias("rows"))
+    found = materialise(found)
     whole = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"))
-    whole = whole.join(small_side(materialise(found)), (F.col("text_key") == F.col("of_text")) & F.col("doc_id").eqNullSafe(F.col("of_doc")), "left_semi")
-    return whole.select("document.*")
+    same = (F.col("text_key") == F.col("of_text")) & F.col("doc_id").eqNullSafe(F.col("of_doc"))
+    kept = whole.join(small_side(found), same)
+    if found.where("rows > 1").isEmpty():
+        return kept.select("document.*")
+    repeated = kept.where("rows > 1").dropDuplicates(["doc_id", "text_key"])
+    return kept.where("rows = 1").unionByName(repeated).select("document.*")
 
 
 def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
