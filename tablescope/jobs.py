@@ -33,7 +33,7 @@ from tablescope.operators import (
 )
 from tablescope.plans import rules, runs
 from tablescope.roles import is_missing, numeric_columns, numeric_long, with_table_name
-from tablescope.session import work_path
+from tablescope.session import materialise, work_path
 from tablescope.sources import results_store, uploads
 from tablescope.sources.tables import read_table, table_path
 from tablescope.streaming import intake, order_profile
@@ -55,7 +55,7 @@ def _per_table(
 def _customer_points(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
     crm = read_table(spark, base_dir, CUSTOMERS)
     pts, kept = features.standardised_features(crm, "customer_id", include_key=True)
-    return pts.persist(), kept
+    return materialise(pts), kept
 
 
 def _source_tag(base_dir: str) -> str:
@@ -297,7 +297,7 @@ def exclude_flagged_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def test_run(spark: SparkSession, base_dir: str) -> DataFrame:
     so = read_table(spark, base_dir, ORDERS)
-    kept = exclude_flagged_rows(spark, base_dir).persist()
+    kept = materialise(exclude_flagged_rows(spark, base_dir))
     excluded = so.count() - kept.count()
     return runs.test_run(kept, excluded)
 
@@ -551,7 +551,7 @@ def analyze_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     stamp = datetime.now().strftime("%Y%m%d_%H%M%S")
     base = F.regexp_replace(F.col("file_name"), r"\.csv$", "")
     new_runs = todo.select("file_id", "file_name", F.concat(F.lit(stamp + "_"), base).alias("run_id"))
-    new_runs = new_runs.persist()
+    new_runs = materialise(new_runs)
     if new_runs.take(1):
         cells = uploads.typed_cells(files).join(new_runs.select("file_id", "run_id"), "file_id")
         profile = upload_profiles(cells)

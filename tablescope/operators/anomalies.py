@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tablescope.operators import ranks
 from tablescope.roles import attach_row
+from tablescope.session import materialise
 
 EULER_GAMMA = 0.5772156649
 
@@ -92,11 +93,17 @@ def isolation_forest(
     contamination: float = 0.05,
     max_depth: int = 8,
     seed: int = 42,
+    min_rows: int = 10,
 ) -> DataFrame:
-    """``(key, score, label)``: score in [-1, 0], lower is more anomalous; label -1/1."""
+    """``(key, score, label)``: score in [-1, 0], lower is more anomalous; label -1/1.
+
+    Empty for fewer than ``min_rows`` rows or 2 features.
+    """
     spark = points.sparkSession
     pts = points.select(key, "features")
     n = pts.count()
+    if n < min_rows or len(pts.first()["features"]) < 2:
+        return pts.limit(0).select(key, F.lit(0.0).alias("score"), F.lit(1).alias("label"))
     psi = min(sample_size, n)
     rate = min(1.0, 4.0 * psi / max(n, 1))
     space = 1 << 30
@@ -145,7 +152,7 @@ def isolation_forest(
             yield pd.DataFrame({key: pdf[key].to_numpy(), "score": -np.power(2.0, -mean / norm)})
 
     key_type = pts.schema[key].dataType.simpleString()
-    scores = pts.mapInPandas(score, f"{key} {key_type}, score double").persist()
+    scores = materialise(pts.mapInPandas(score, f"{key} {key_type}, score double"))
     threshold = ranks.exact_quantiles(
         scores.select(F.lit("score").alias("column"), F.col("score").alias("value")),
         [contamination],

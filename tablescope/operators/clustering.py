@@ -27,6 +27,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablescope.session import materialise
+
 HASH_SPACE = 1 << 30
 
 
@@ -89,7 +91,6 @@ def kmeans_models(
     k_values: Sequence[int],
     starts: int = 10,
     seed: int = 42,
-    max_iter: int = 300,
     tol: float = 1e-10,
     init_sample: int = 20_000,
     key: str = "key",
@@ -135,9 +136,7 @@ def kmeans_models(
     empty: dict[int, bool] = {}
     sum_cols = ", ".join(f"s{j} double" for j in range(dims))
     schema = f"model int, cluster int, cnt bigint, sse double, {sum_cols}"
-    for _ in range(max_iter):
-        if not active:
-            break
+    while active:
         current = {m: centres[m] for m in active}
         bc = spark.sparkContext.broadcast(current)
 
@@ -461,7 +460,7 @@ def silhouette_by_group(
 
 
 def quality_label(s: Column) -> Column:
-    return F.when(s < 0.25, "weak").when(s < 0.5, "moderate").otherwise("strong")
+    return F.when(s.isNull(), F.lit(None)).when(s < 0.25, "weak").when(s < 0.5, "moderate").otherwise("strong")
 
 
 def kmeans_sweep(
@@ -471,8 +470,7 @@ def kmeans_sweep(
     seed: int = 42,
     key: str = "key",
     min_rows: int = 10,
-    silhouette: str = "auto",
-    exact_max_rows: int = 50_000,
+    silhouette: str = "exact",
     anchors: int = 5000,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Sweep k = 2..min(max_k, n-1): ``(k, wcss, silhouette, is_best, quality)``.
@@ -480,9 +478,8 @@ def kmeans_sweep(
     Also returns the labelled points ``(key, features, labels)`` (labels in k
     order) for the cluster label and size sections; ``None`` when the sweep
     does not run (fewer than 2 features or ``min_rows`` rows). Silhouettes
-    are exact (blocked all-pairs distance sums) up to ``exact_max_rows``
-    points and estimated from ``anchors`` hash-chosen anchor points above,
-    unless ``silhouette`` forces "exact" or "anchor".
+    are exact (blocked all-pairs distance sums); only a caller who asks for
+    "anchor" gets estimates from ``anchors`` hash-chosen anchor points.
     """
     spark = points.sparkSession
     empty = spark.createDataFrame(
@@ -494,8 +491,8 @@ def kmeans_sweep(
         return empty, None
     ks = list(range(2, min(max_k, n - 1) + 1))
     models = kmeans_models(points, ks, starts=starts, seed=seed, key=key)
-    labelled = assign_clusters(points, models, key=key).persist()
-    if silhouette == "exact" or (silhouette == "auto" and n <= exact_max_rows):
+    labelled = materialise(assign_clusters(points, models, key=key))
+    if silhouette == "exact":
         sil = point_silhouettes(labelled, len(ks), key=key)
     else:
         rate = min(1.0, anchors / n)

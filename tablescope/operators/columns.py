@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from tablescope.functions.names import (
     BINARY_TARGET_WORDS,
@@ -96,16 +97,11 @@ def low_cardinality_categoricals(df: DataFrame, max_distinct: int = 20) -> DataF
     )
 
 
-def distinct_counts_approx(
-    df: DataFrame, rsd: float = 0.02, exact_below: int = 1_000_000
-) -> DataFrame:
-    """``(column, rows, approx_distinct, likely_id)`` in one HyperLogLog pass.
+def distinct_counts_approx(df: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """``(column, rows, approx_distinct, likely_id)`` in one pass, by one theta sketch per column.
 
-    Columns whose estimate is below ``exact_below`` are re-counted exactly (a
-    value count bounded by that many rows per column), so only very large
-    cardinalities carry the sketch's error. ``rsd`` 0.02 keeps the sketch
-    small (4096 registers per column); 0.01 quadruples it and is several
-    times slower to update.
+    A sketch of ``2 ** lg_entries`` entries is exact below that number and has a standard error of
+    about 0.8 % above it, at the default.
     """
     cols = df.columns
     spark = df.sparkSession
@@ -116,18 +112,12 @@ def distinct_counts_approx(
 
     wide = df.agg(
         F.count(F.lit(1)).alias("_rows"),
-        *[F.approx_count_distinct(typed(c), rsd).alias(c) for c in cols],
+        *[F.theta_sketch_estimate(F.theta_sketch_agg(typed(c), lg_entries)).alias(c) for c in cols],
+    )
+    approx = wide.unpivot(["_rows"], cols, "column", "approx_distinct")
+    out = approx.join(column_frame(spark, cols), "column").select(
+        "column", "position", F.col("_rows").alias("rows"), F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct")
     )
-    approx = wide.unpivot(["_rows"], cols, "column", "approx")
-    est = {r["column"]: (r["approx"], r["_rows"]) for r in approx.collect()}
-    small = [c for c in cols if est[c][0] < exact_below]
-    exact = {}
-    if small:
-        exact = {r["column"]: r["distinct_count"] for r in distinct_counts(df, small).collect()}
-    rows = [
-        (c, int(est[c][1]), int(exact.get(c, est[c][0])), i) for i, c in enumerate(cols)
-    ]
-    out = spark.createDataFrame(rows, "column string, rows bigint, approx_distinct bigint, position int")
     return out.orderBy("position").select(
         "column",
         "rows",
@@ -182,7 +172,7 @@ def pick_numeric_target(df: DataFrame) -> DataFrame:
     )
     # candidates are a handful of columns: the global window sorts a few rows
     order = Window.orderBy(
-        F.col("prio").isNull(), F.col("prio"), F.col("cv").desc_nulls_last(), F.col("position")
+        F.col("prio").isNull(), F.col("prio"), F.when(F.col("prio").isNull(), F.col("cv")).desc_nulls_last(), F.col("position")
     )
     best = ranked.withColumn("_r", F.row_number().over(order)).where("_r = 1").select(
         F.col("column").alias("target"),
@@ -243,7 +233,7 @@ def detect_binary_target(df: DataFrame) -> DataFrame:
         )
 
     def typed(c: str):
-        return numeric_value(df, c) if role_of(df.schema[c].dataType) == "numeric" else F.col(c)
+        return numeric_value(df, c) if isinstance(df.schema[c].dataType, FractionalType) else F.col(c)
 
     d = distinct_counts(df, named).select("column", "position", "distinct_count")
     ends = df.agg(

@@ -175,6 +175,7 @@ def distribution_profile(df: DataFrame, columns: Sequence[str] | None = None) ->
     stats = moments(numeric_long(df, cols)).where(F.col("n") >= 3)
     frame = column_frame(df.sparkSession, cols)
     constant = F.col("min") == F.col("max")
+    kurtosis = F.when(constant, 0.0).otherwise(F.col("kurtosis"))
     return frame.join(stats, "column").orderBy("position").select(
         "column",
         F.col("n").cast("bigint").alias("n"),
@@ -182,8 +183,8 @@ def distribution_profile(df: DataFrame, columns: Sequence[str] | None = None) ->
         F.when(constant, F.lit(CONSTANT_NOTE)).alias("note"),
         "skewness",
         skew_label(F.col("skewness")).alias("skew_label"),
-        "kurtosis",
-        kurtosis_label(F.col("kurtosis")).alias("kurtosis_label"),
+        kurtosis.alias("kurtosis"),
+        kurtosis_label(kurtosis).alias("kurtosis_label"),
     )
 
 

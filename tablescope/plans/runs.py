@@ -15,7 +15,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablescope.functions.names import TARGET_NAME_PRIORITY
 from tablescope.operators import (
     anomalies,
     categorical,
@@ -39,6 +38,7 @@ from tablescope.roles import (
     numeric_long,
     numeric_value,
 )
+from tablescope.session import materialise
 from tablescope.sources import results_store
 
 TEST_ORDER = ["t-test", "mann-whitney", "anova", "chi-squared"]
@@ -72,23 +72,8 @@ def _id_like_numeric(df: DataFrame) -> set[str]:
 
 
 def choose_target(df: DataFrame, candidates: Sequence[str]) -> str | None:
-    """Name priority first, else the largest coefficient of variation."""
-    for word in TARGET_NAME_PRIORITY:
-        for c in candidates:
-            if word in c.lower():
-                return c
-    if not candidates:
-        return None
-    stats = describe.moments(numeric_long(df, candidates)).select(
-        "column", F.abs(F.try_divide(F.col("std"), F.col("mean"))).alias("cv")
-    ).collect()
-    cv = {r["column"]: r["cv"] for r in stats}
-    best, best_cv = None, None
-    for c in candidates:
-        v = cv.get(c)
-        if v is not None and (best_cv is None or v > best_cv):
-            best, best_cv = c, v
-    return best
+    """The numeric target among ``candidates``, by the rule of ``pick_numeric_target``."""
+    return columns.pick_numeric_target(df.select(*candidates)).first()["target"] if candidates else None
 
 
 def test_run(df: DataFrame, excluded: int = 0) -> DataFrame:
@@ -183,6 +168,7 @@ class Patterns:
 
     def __init__(self, df: DataFrame, key: str, min_rows: int = 10, max_k: int = 6):
         self.key = key
+        self.source = df
         self.rows = df.count()
         nums = numeric_columns(df)
         self.runs = len(nums) >= 2 and self.rows >= min_rows
@@ -194,11 +180,11 @@ class Patterns:
         if not self.runs:
             return
         pts, kept = features.standardised_features(df, key, include_key=True)
-        self.points = pts.persist()
+        self.points = materialise(pts)
         self.dims = len(kept)
         self.sweep, self.labelled = clustering.kmeans_sweep(self.points, max_k=max_k, key=key)
-        self.sweep = self.sweep.persist()
-        self.scores = anomalies.isolation_forest(self.points, key=key).persist()
+        self.sweep = materialise(self.sweep)
+        self.scores = anomalies.isolation_forest(self.points, key=key)
 
     def best(self) -> dict | None:
         if not self.runs:
@@ -208,6 +194,8 @@ class Patterns:
 
     def cluster_labels(self) -> DataFrame:
         best = self.best()
+        if best is None:
+            return self.source.limit(0).select(self.key, F.lit(0).alias("cluster"))
         ks = [r["k"] for r in self.sweep.select("k").orderBy("k").collect()]
         idx = ks.index(best["k"])
         return self.labelled.select(
@@ -233,7 +221,7 @@ class Patterns:
         singletons = sizes.agg(F.count_if("singleton").cast("int").alias("singleton_clusters"))
         anom = anomalies.anomaly_summary(self.scores).select("anomaly_count", "anomaly_pct")
         head = spark.createDataFrame(
-            [(True, True, best["k"], best["silhouette"], best["quality"], None)],
+            [(True, True, *(best[c] if best else None for c in ("k", "silhouette", "quality")), None)],
             "clustering_ran boolean, anomalies_ran boolean, best_k int, best_silhouette double, "
             "quality string, note string",
         )
@@ -410,8 +398,7 @@ def analysis_run(
     base = df
     if key is None:
         key = "_row_key"
-        df = with_row_key(df, key)
-    df = df.persist()
+        df = materialise(with_row_key(df, key))
     data = df.drop("_row_key") if key == "_row_key" else df
     plan = rules.plan_rules(data)
     eligible = {r["rule"]: r["eligible"] for r in plan.collect()}
@@ -425,12 +412,12 @@ def analysis_run(
         kept = df.join(flagged, key, "left_anti")
         test_input = kept.drop("_row_key") if key == "_row_key" else kept
         excluded = int(patterns.scores.where(F.col("label") == -1).count())
-    tests = (
+    tests = materialise(
         test_run(test_input, excluded)
         if eligible.get("run_statistical_tests")
         else spark.createDataFrame([], TEST_SCHEMA)
-    ).persist()
-    header = report_header(data, patterns, tests, run_id).persist()
+    )
+    header = materialise(report_header(data, patterns, tests, run_id))
     secs = eda_sections(data)
     steps = rules.next_steps(secs["missing_totals"], secs["duplicates"])
     summary = pattern_summary(spark, patterns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -19,18 +19,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     its executor.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
-    if root:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
-        )
-    root = tempfile.mkdtemp(prefix="tablescope-")
-    sc.setCheckpointDir(root)
-    return root
+    # Spark puts each session's checkpoints into a new folder below the configured one
+    below = sc.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or (below and os.path.dirname(below.rstrip("/")))
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="tablescope-")
+    if below is None:
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder once, and go on from the files.
+
+    Unlike a cached frame, the result never answers a later query over the same tables, and it
+    survives the loss of an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
