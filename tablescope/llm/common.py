@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablescope.session import checkpoint_root
 from tablescope.sources.tables import read_table
 
 #: A side of a join is broadcast only if it has at most this many rows of a few numbers each.
@@ -23,15 +22,6 @@ def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "documents")
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder once, and go on from the files.
-
-    Later steps neither repeat the work nor lose it with an executor.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def small_side(df: DataFrame, rows: int | None = None) -> DataFrame:
     """Mark a materialised join side for broadcast if its row count is proven small.
 

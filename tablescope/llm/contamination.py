@@ -25,7 +25,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import ascii_lower, documents, let, materialise, small_side, text_key, words
+from tablescope.llm.common import ascii_lower, documents, let, small_side, text_key, words
+from tablescope.session import materialise
 from tablescope.sources.tables import read_table
 
 RUN = 5

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import documents, materialise, per_text, small_side, text_key
+from tablescope.llm.common import documents, per_text, small_side, text_key
+from tablescope.session import materialise
 
 #: Kinds in the order in which spans that begin together are listed.
 KINDS = ("email", "ip", "card", "phone", "id")

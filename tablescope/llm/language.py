@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import documents, held_out, materialise, per_text, small_side
+from tablescope.llm.common import documents, held_out, per_text, small_side
 from tablescope.llm.tokens import NOT_LETTER, slices
+from tablescope.session import materialise
 
 #: Length of the longest run, and bits of a run's hash.
 LONGEST, BITS = 4, 14

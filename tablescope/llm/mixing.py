@@ -20,7 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import documents, materialise, small_side
+from tablescope.llm.common import documents, small_side
+from tablescope.session import materialise
 
 #: Documents of one source that one task sums up in sequence, about.
 RANGE_ROWS = 2_000

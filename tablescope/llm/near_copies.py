@@ -31,9 +31,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import documents, materialise, small_side
+from tablescope.llm.common import documents, small_side
 from tablescope.llm.components import components
 from tablescope.llm.tokens import groups, mix, read_words, slices, span_hashes
+from tablescope.session import materialise
 
 VALUES, CHUNK = 60, 4
 DISTANCE = 2 * (VALUES // CHUNK) - 1

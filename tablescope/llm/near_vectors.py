@@ -29,10 +29,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablescope.llm.common import small_side
 from tablescope.llm.components import components
-from tablescope.llm.common import materialise, small_side
 from tablescope.llm.near_copies import sorted_groups, spanning_links
 from tablescope.llm.tokens import groups, mix
+from tablescope.session import materialise
 from tablescope.sources.tables import read_table
 
 #: Vectors that the rotation is learned from, and rounds of learning.

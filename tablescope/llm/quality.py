@@ -22,8 +22,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import documents, held_out, labelled_sample, materialise, per_text
+from tablescope.llm.common import documents, held_out, labelled_sample, per_text
 from tablescope.llm.tokens import groups, mix, read_words, slices, span_hashes
+from tablescope.session import materialise
 from tablescope.sources.tables import read_table
 
 GOOD_FROM = 0.7

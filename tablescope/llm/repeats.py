@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import documents, materialise, small_side
+from tablescope.llm.common import documents, small_side
 from tablescope.llm.tokens import Words, read_words, slices, span_hashes
+from tablescope.session import materialise
 
 SPAN_WORDS = 20
 SPAN_SENTENCES = 8

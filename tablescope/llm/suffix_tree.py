@@ -29,8 +29,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import documents, fold, materialise, per_text, small_side
+from tablescope.llm.common import documents, fold, per_text, small_side
 from tablescope.llm.tokens import groups, read_words, slices
+from tablescope.session import materialise
 
 #: Longest context, least share of all positions that a candidate precedes, least divergence in nats.
 CONTEXT, LEAST_SHARE, DIVERGENCE = 4, 1e-4, 12.0

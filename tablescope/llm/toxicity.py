@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import documents, held_out, labelled_sample, materialise, per_text, whole_and_text
+from tablescope.llm.common import documents, held_out, labelled_sample, per_text, whole_and_text
 from tablescope.llm.tokens import NOT_LETTER, Words, beginnings, groups, read_words, slices
+from tablescope.session import materialise
 from tablescope.sources.tables import read_table
 
 TOXIC_FROM = 0.3
