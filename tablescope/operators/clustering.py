@@ -1,11 +1,11 @@
 """K-means sweeps and silhouettes.
 
 K-means trains every (k, start) model of a sweep together: each Lloyd
-iteration is one pass over the cached points in which every task assigns its
+iteration is one pass over the points in which every task assigns its
 points to the nearest centre of every model and emits per-cluster partial
 sums; a grouped sum combines them. Only centres (sum of k over models, times
-dimensions) travel to the driver. Starts are seeded by k-means++ on a bounded
-hash sample of the points, run per model on the executors.
+dimensions) travel to the driver. Starts are seeded by k-means++ over all
+points.
 
 Silhouettes need the mean distance from each point to every cluster:
 
@@ -40,59 +40,104 @@ def _hash_unit(key: str, seed: int, *extra) -> Column:
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition by key when the input has fewer partitions than cores.
-
-    Python-side passes (k-means, silhouettes, forest scoring) run one task per
-    partition, so a small input read from one file would use one core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
+    """Hash-partition by key, one partition per core, for passes that run in Python."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
 
 
 # ---------------------------------------------------------------- k-means
 
 
-def _kmeans_pp(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    centres = [x[rng.integers(len(x))]]
-    d2 = np.sum((x - centres[0]) ** 2, axis=1)
-    for _ in range(1, k):
-        total = d2.sum()
-        if total <= 0:
-            idx = rng.integers(len(x))
-        else:
-            idx = int(np.searchsorted(np.cumsum(d2), rng.random() * total))
-            idx = min(idx, len(x) - 1)
-        centres.append(x[idx])
-        d2 = np.minimum(d2, np.sum((x - x[idx]) ** 2, axis=1))
-    return np.array(centres)
-
-
-def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    d2 = (
-        np.sum(x * x, axis=1)[:, None]
-        - 2 * x @ centres.T
-        + np.sum(centres * centres, axis=1)[None, :]
-    )
-    d2 = np.maximum(d2, 0.0)
-    lab = np.argmin(d2, axis=1)
-    return lab, d2[np.arange(len(x)), lab]
-
-
 def _features(pdf: pd.DataFrame) -> np.ndarray:
     if len(pdf) == 0:
         return np.zeros((0, 0))
     return np.stack(pdf["features"].to_numpy()).astype(float)
 
 
+def _packed(points: DataFrame, key: str, seed: int) -> DataFrame:
+    """The points as matrices of one Arrow batch each, with a hash per point.
+
+    Every pass over the points then moves a few binary values into numpy instead
+    of one array per point.
+    """
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf):
+                yield pd.DataFrame(
+                    {"hashes": [pdf["_h"].to_numpy().tobytes()], "matrix": [_features(pdf).tobytes()]}
+                )
+
+    hashed = points.select("features", F.xxhash64(F.col(key), F.lit(seed)).alias("_h"))
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    return materialise(
+        hashed.repartition(cores, "_h").mapInPandas(pack, "hashes binary, matrix binary")
+    )
+
+
+def _matrices(batches: Iterator[pd.DataFrame], dims: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for pdf in batches:
+        for hashes, matrix in zip(pdf["hashes"], pdf["matrix"]):
+            yield np.frombuffer(hashes, np.uint64), np.frombuffer(matrix).reshape(-1, dims)
+
+
+def _squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    d2 = np.sum(x * x, axis=1)[:, None] - 2 * x @ centres.T + np.sum(centres * centres, axis=1)
+    return np.maximum(d2, 0.0)
+
+
+def _exponentials(hashes: np.ndarray, stream: int) -> np.ndarray:
+    """One exponential variate per point, fixed by its hash and the stream (SplitMix64 mixing)."""
+    z = hashes + np.uint64(stream * 0x9E3779B97F4A7C15 % 2**64)
+    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    z = z ^ (z >> np.uint64(31))
+    return -np.log(((z >> np.uint64(11)).astype(float) + 0.5) / 2.0**53)
+
+
+def _seed_centres(packed: DataFrame, ks: Sequence[int], dims: int) -> list[np.ndarray]:
+    """k-means++ centres per model, drawn from all points in max(k) passes.
+
+    A point is drawn with probability proportional to its squared distance from
+    the centres so far: it is the one with the smallest exponential variate
+    divided by that distance. A minimum combines over tasks, so no point is
+    gathered but the winners, and the draw does not depend on partitioning.
+    """
+    chosen: list[list] = [[] for _ in ks]
+    for step in range(max(ks)):
+        drawing = {m: np.array(chosen[m]) for m, k in enumerate(ks) if k > step}
+
+        def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            best: dict[int, tuple[float, list]] = {}
+            for hashes, x in _matrices(batches, dims):
+                for m, centres in drawing.items():
+                    race = _exponentials(hashes, 1 + m * len(ks) * max(ks) + step)
+                    if step:
+                        with np.errstate(divide="ignore"):
+                            race = race / _squared_distances(x, centres).min(axis=1)
+                    i = int(np.argmin(race))
+                    if m not in best or race[i] < best[m][0]:
+                        best[m] = (float(race[i]), x[i].tolist())
+            yield pd.DataFrame(
+                [(m, race, point) for m, (race, point) in best.items()], columns=["model", "race", "point"]
+            )
+
+        winners = (
+            packed.mapInPandas(draw, "model int, race double, point array<double>")
+            .groupBy("model")
+            .agg(F.min(F.struct("race", "point")).alias("won"))
+            .collect()
+        )
+        for r in winners:
+            chosen[r["model"]].append(r["won"]["point"])
+    return [np.array(c) for c in chosen]
+
+
 def kmeans_models(
     points: DataFrame,
     k_values: Sequence[int],
     starts: int = 10,
     seed: int = 42,
     tol: float = 1e-10,
-    init_sample: int = 20_000,
     key: str = "key",
 ) -> dict:
     """Train ``starts`` k-means models for each k; return the best per k.
@@ -100,125 +145,65 @@ def kmeans_models(
     ``points`` is ``(key, features array<double>)``. The result maps k to
     ``{"centres": array, "wcss": float, "empty": bool}``.
     """
-    spark = points.sparkSession
-    pts = spread(points.select(key, "features"), key).persist()
-    n = pts.count()
-    dims = len(pts.first()["features"]) if n else 0
-    models = [(m, k, s) for m, (k, s) in enumerate((k, s) for k in k_values for s in range(starts))]
-    if not models or n == 0:
+    first = points.select("features").first()
+    if first is None or not k_values:
         return {}
-    rate = min(1.0, init_sample / n)
-    sample = pts.where(_hash_unit(key, seed) < rate).withColumn("_h", F.xxhash64(F.col(key), F.lit(seed)))
-    model_ids = F.array(*[F.lit(m) for m, _, _ in models])
-    spec = {m: (k, s) for m, k, s in models}
-
-    def init(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_h", kind="mergesort")
-        m = int(pdf["model"].iloc[0])
-        k, s = spec[m]
-        rng = np.random.default_rng([seed, k, s])
-        c = _kmeans_pp(_features(pdf), k, rng)
-        return pd.DataFrame({"model": m, "cluster": np.arange(k), "centre": list(c)})
-
-    # the init sample is bounded by init_sample rows, replicated once per model
-    init_rows = (
-        sample.withColumn("model", F.explode(model_ids))
-        .groupBy("model")
-        .applyInPandas(init, "model int, cluster int, centre array<double>")
-        .collect()
-    )
-    centres: dict[int, np.ndarray] = {}
-    for r in init_rows:
-        centres.setdefault(r["model"], {})[r["cluster"]] = np.array(r["centre"])
-    centres = {m: np.array([c[i] for i in sorted(c)]) for m, c in centres.items()}
-    active = set(centres)
-    wcss: dict[int, float] = {}
-    empty: dict[int, bool] = {}
-    sum_cols = ", ".join(f"s{j} double" for j in range(dims))
-    schema = f"model int, cluster int, cnt bigint, sse double, {sum_cols}"
+    dims = len(first["features"])
+    packed = _packed(points, key, seed)
+    ks = [k for k in k_values for _ in range(starts)]
+    centres = _seed_centres(packed, ks, dims)
+    wcss, empty = [math.inf] * len(ks), [True] * len(ks)
+    active = list(range(len(ks)))
     while active:
-        current = {m: centres[m] for m in active}
-        bc = spark.sparkContext.broadcast(current)
+        stacked = np.concatenate([centres[m] for m in active])
+        ends = np.cumsum([ks[m] for m in active])
+        # per centre: the number of its points, their squared distances, their sum
+        shape = (len(stacked), dims + 2)
 
         def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            cs = bc.value
-            acc = {m: (np.zeros(len(c)), np.zeros(len(c)), np.zeros((len(c), dims))) for m, c in cs.items()}
-            for pdf in batches:
-                x = _features(pdf)
-                if len(x) == 0:
-                    continue
-                for m, c in cs.items():
-                    lab, d2 = _nearest(x, c)
-                    cnt, sse, sums = acc[m]
-                    cnt += np.bincount(lab, minlength=len(c))
-                    sse += np.bincount(lab, weights=d2, minlength=len(c))
-                    for j in range(dims):
-                        sums[:, j] += np.bincount(lab, weights=x[:, j], minlength=len(c))
-            rows = []
-            for m, (cnt, sse, sums) in acc.items():
-                for i in range(len(cnt)):
-                    rows.append((m, i, int(cnt[i]), float(sse[i]), *sums[i]))
-            cols = ["model", "cluster", "cnt", "sse"] + [f"s{j}" for j in range(dims)]
-            yield pd.DataFrame(rows, columns=cols)
-
-        stats = (
-            pts.mapInPandas(partial, schema)
-            .groupBy("model", "cluster")
-            .agg(
-                F.sum("cnt").alias("cnt"),
-                F.sum("sse").alias("sse"),
-                *[F.sum(f"s{j}").alias(f"s{j}") for j in range(dims)],
-            )
-            .collect()
-        )
-        bc.unpersist()
-        by_model: dict[int, list] = {}
-        for r in stats:
-            by_model.setdefault(r["model"], []).append(r)
-        for m, rows in by_model.items():
-            old = centres[m]
-            new = old.copy()
-            total = 0.0
-            has_empty = False
-            for r in rows:
-                total += r["sse"]
-                if r["cnt"] > 0:
-                    new[r["cluster"]] = np.array([r[f"s{j}"] for j in range(dims)]) / r["cnt"]
-                else:
-                    has_empty = True
-            wcss[m] = total
-            empty[m] = has_empty
+            total = np.zeros(shape)
+            for _, x in _matrices(batches, dims):
+                d2 = _squared_distances(x, stacked)
+                nearest = np.zeros_like(d2)
+                rows = np.arange(len(x))
+                for start, end in zip([0, *ends[:-1]], ends):
+                    nearest[rows, start + np.argmin(d2[:, start:end], axis=1)] = 1.0
+                total[:, 0] += nearest.sum(axis=0)
+                total[:, 1] += np.einsum("ij,ij->j", nearest, d2)
+                total[:, 2:] += nearest.T @ x
+            yield pd.DataFrame({"slot": np.arange(total.size), "part": total.reshape(-1)})
+
+        sums = np.zeros(shape)
+        # as many rows as centres times dimensions, however many points there are
+        for r in packed.mapInPandas(partial, "slot int, part double").groupBy("slot").agg(F.sum("part").alias("total")).collect():
+            sums.flat[r["slot"]] = r["total"]
+        moving = []
+        for m, start, end in zip(active, [0, *ends[:-1]], ends):
+            counts = sums[start:end, :1]
+            new = np.where(counts > 0, sums[start:end, 2:] / np.maximum(counts, 1), centres[m])
+            wcss[m], empty[m] = float(sums[start:end, 1].sum()), bool((counts == 0).any())
+            if np.max(np.abs(new - centres[m])) > tol:
+                moving.append(m)
             centres[m] = new
-            if np.max(np.abs(new - old)) <= tol:
-                active.discard(m)
-    pts.unpersist()
+        active = moving
     best: dict[int, dict] = {}
-    for m, k, s in models:
-        cand = {"centres": centres[m], "wcss": wcss.get(m, math.inf), "empty": empty.get(m, True)}
-        cur = best.get(k)
-        if cur is None or (cand["empty"], cand["wcss"]) < (cur["empty"], cur["wcss"]):
-            best[k] = cand
+    for m, k in enumerate(ks):
+        model = {"centres": centres[m], "wcss": wcss[m], "empty": empty[m]}
+        if k not in best or (empty[m], wcss[m]) < (best[k]["empty"], best[k]["wcss"]):
+            best[k] = model
     return best
 
 
 def assign_clusters(points: DataFrame, models: dict, key: str = "key") -> DataFrame:
     """``(key, features, labels array<string>)``: nearest centre per model, in k order."""
-    ks = sorted(models)
-    centres = {k: models[k]["centres"] for k in ks}
-    bc = points.sparkSession.sparkContext.broadcast(centres)
+    centres = [models[k]["centres"] for k in sorted(models)]
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cs = bc.value
         for pdf in batches:
-            x = _features(pdf)
-            labs = [
-                _nearest(x, cs[k])[0] if len(x) else np.zeros(0, dtype=int) for k in ks
-            ]
-            out = pdf[[key, "features"]].copy()
-            out["labels"] = [
-                [str(int(labs[i][r])) for i in range(len(ks))] for r in range(len(pdf))
-            ]
-            yield out
+            if len(pdf):
+                x = _features(pdf)
+                labels = np.stack([np.argmin(_squared_distances(x, c), axis=1) for c in centres], axis=1)
+                yield pdf.assign(labels=labels.astype(str).tolist())
 
     schema = points.select(key, "features").schema.simpleString()[len("struct<") : -1]
     return points.select(key, "features").mapInPandas(label, f"{schema}, labels array<string>")

@@ -21,15 +21,12 @@ on partitioning.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Distinct values per range (window task) that a range is sized for.
-RANGE_TARGET = 2_000_000
-MAX_RANGES = 4096
+from tablescope.session import materialise
 
 
 def value_counts(long_df: DataFrame, group_cols: Sequence[str], value: str = "value") -> DataFrame:
@@ -37,11 +34,6 @@ def value_counts(long_df: DataFrame, group_cols: Sequence[str], value: str = "va
     return long_df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("count"))
 
 
-def _range_count(counts: DataFrame) -> int:
-    distinct_pairs = counts.count()
-    return max(1, min(MAX_RANGES, math.ceil(distinct_pairs / RANGE_TARGET)))
-
-
 def ranked_counts(
     counts: DataFrame,
     group_cols: Sequence[str],
@@ -51,24 +43,22 @@ def ranked_counts(
     """Add ``before`` (rows with a smaller value), ``n`` and ``rank`` to value counts.
 
     ``counts`` holds ``(*group_cols, value, count, ...)`` with one row per
-    distinct value; further columns pass through. ``ranges`` sets how many value ranges each group is cut into; by
-    default it follows the number of distinct values.
+    distinct value; further columns pass through. ``ranges`` sets how many value
+    ranges each group is cut into; by default as many as the session has shuffle
+    partitions.
     """
     groups = list(group_cols)
-    # counts is recomputed by each use rather than cached: it is one shuffle of
-    # already-combined rows, and nothing stays pinned in executor memory
-    nranges = ranges if ranges is not None else _range_count(counts)
-    if nranges > 1:
-        probs = [i / nranges for i in range(1, nranges)]
-        splits = counts.groupBy(*groups).agg(
-            F.percentile_approx(value, probs, 10_000).alias("_splits")
-        )
-        # splits has one row per group; groups are columns or a few test groups
-        counts = counts.join(F.broadcast(splits), groups).withColumn(
-            "_range", F.size(F.filter("_splits", lambda s: s < F.col(value)))
-        ).drop("_splits")
-    else:
-        counts = counts.withColumn("_range", F.lit(0))
+    spark = counts.sparkSession
+    nranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    probs = [i / nranges for i in range(1, nranges)] or [0.5]
+    # written once, as two branches below must cut at the very same values
+    splits = materialise(
+        counts.groupBy(*groups).agg(F.array_distinct(F.percentile_approx(value, probs, 10_000)).alias("_splits"))
+    )
+    # one row per group, and groups are columns or pairs of columns of one table
+    counts = counts.join(F.broadcast(splits), groups).withColumn(
+        "_range", F.size(F.filter("_splits", lambda s: s < F.col(value)))
+    ).drop("_splits")
     totals = counts.groupBy(*groups, "_range").agg(F.sum("count").alias("_range_n"))
     by_group = Window.partitionBy(*groups)
     offsets = totals.select(
@@ -80,7 +70,6 @@ def ranked_counts(
         ).alias("_offset"),
         F.sum("_range_n").over(by_group).alias("n"),
     )
-    # offsets has groups x ranges rows, bounded by MAX_RANGES per group
     joined = counts.join(F.broadcast(offsets), [*groups, "_range"])
     inside = Window.partitionBy(*groups, "_range").orderBy(value).rowsBetween(
         Window.unboundedPreceding, -1
