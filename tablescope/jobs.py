@@ -12,6 +12,7 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -367,25 +368,7 @@ def pca_2d(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pattern_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     crm = read_table(spark, base_dir, CUSTOMERS)
-    p = runs.Patterns(crm, "customer_id")
-    keys = crm.select("customer_id")
-    if not p.runs:
-        return keys.select(
-            "customer_id",
-            F.lit(None).cast("int").alias("cluster"),
-            F.lit(None).cast("double").alias("anomaly_score"),
-            F.lit(None).cast("int").alias("anomaly_label"),
-        )
-    return (
-        keys.join(p.cluster_labels(), "customer_id", "left")
-        .join(
-            p.scores.select(
-                "customer_id", F.col("score").alias("anomaly_score"), F.col("label").alias("anomaly_label")
-            ),
-            "customer_id",
-            "left",
-        )
-    )
+    return runs.Patterns(crm, "customer_id").row_labels()
 
 
 def cluster_scatter(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -439,12 +422,8 @@ def chart_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     ids = sorted(runs._id_like_numeric(crm))
     notable = correlation.notable_pairs(crm, ids).agg(F.count(F.lit(1)).alias("notable"))
     p = runs.Patterns(crm, "customer_id")
-    if p.runs:
-        quality = spark.createDataFrame([(p.best()["quality"],)], "quality string")
-        anom = anomalies.anomaly_summary(p.scores).select("anomaly_count")
-    else:
-        quality = spark.createDataFrame([(None,)], "quality string")
-        anom = spark.createDataFrame([(None,)], "anomaly_count bigint")
+    quality = spark.createDataFrame([((p.best() or {}).get("quality"),)], "quality string")
+    anom = p.anomaly_count().select("anomaly_count")
     return rules.chart_rules(notable, quality, anom)
 
 
@@ -526,36 +505,50 @@ def load_csv_upload(spark: SparkSession, base_dir: str) -> DataFrame:
     return uploads.csv_columns(read_table(spark, base_dir, UPLOADS)).orderBy("file_id", "position")
 
 
+def _read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The parquet table at ``path``, or an empty one where nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def analyze_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate, parse and profile every upload; one run per analysed file.
 
-    A ledger of analysed files (file_id, run_id) sits beside the results
-    store; a re-run analyses only files missing from it.
+    A ledger beside the results store gives every file its run before anything
+    is saved. A run that was stopped is taken up under the same run_id, and a
+    file whose run is saved is not analysed again.
     """
     files = read_table(spark, base_dir, UPLOADS)
     ledger_path = work_path(spark, "upload_ledger", _source_tag(base_dir))
+    ledger_schema = "file_id bigint, run_id string"
     store = results_store_path(spark)
     status = uploads.upload_status(files)
-    cols = uploads.csv_columns(files)
-    shape = cols.groupBy("file_id").agg(
+    shape = uploads.csv_columns(files).groupBy("file_id").agg(
         F.max("rows").alias("rows"), F.count(F.lit(1)).cast("int").alias("columns")
     )
     analysed = status.join(shape, "file_id", "left").where(
         (F.col("status") == "accepted") & (F.col("rows") >= 1)
     )
-    try:
-        done = spark.read.parquet(ledger_path)
-    except Exception:
-        done = spark.createDataFrame([], "file_id bigint, run_id string")
-    todo = analysed.join(done, "file_id", "left_anti")
     stamp = datetime.now().strftime("%Y%m%d_%H%M%S")
     base = F.regexp_replace(F.col("file_name"), r"\.csv$", "")
-    new_runs = todo.select("file_id", "file_name", F.concat(F.lit(stamp + "_"), base).alias("run_id"))
-    new_runs = materialise(new_runs)
-    if new_runs.take(1):
-        cells = uploads.typed_cells(files).join(new_runs.select("file_id", "run_id"), "file_id")
-        profile = upload_profiles(cells)
-        sections = new_runs.join(profile, "file_id").select(
+    new_runs = materialise(
+        analysed.join(_read_if_written(spark, ledger_path, ledger_schema), "file_id", "left_anti")
+        .select("file_id", F.concat(F.lit(stamp + "_"), base).alias("run_id"))
+        .dropDuplicates(["file_id"])
+    )
+    if not new_runs.isEmpty():
+        new_runs.write.mode("append").parquet(ledger_path)
+    ledger = _read_if_written(spark, ledger_path, ledger_schema)
+    saved = _read_if_written(spark, store, "run_id string").distinct()
+    pending = materialise(ledger.join(saved, "run_id", "left_anti"))
+    if not pending.isEmpty():
+        profile = upload_profiles(uploads.typed_cells(files).join(pending, "file_id"))
+        names = analysed.select("file_id", "file_name").dropDuplicates(["file_id"])
+        sections = pending.join(names, "file_id").join(profile, "file_id").select(
             "run_id",
             F.col("file_name").alias("dataset"),
             F.localtimestamp().alias("generated_at"),
@@ -563,8 +556,6 @@ def analyze_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
             "payload",
         )
         results_store.save_run(sections, store)
-        new_runs.select("file_id", "run_id").write.mode("append").parquet(ledger_path)
-    ledger = spark.read.parquet(ledger_path)
     ok = F.col("run_id").isNotNull()
     return status.join(shape, "file_id", "left").join(ledger, "file_id", "left").select(
         "file_id",

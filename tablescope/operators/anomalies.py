@@ -11,7 +11,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -185,7 +184,3 @@ def anomaly_summary(labels: DataFrame) -> DataFrame:
         "score_max",
         "score_mean",
     )
-
-
-def expected_anomalies(n: int, contamination: float = 0.05) -> int:
-    return int(math.floor(n * contamination))

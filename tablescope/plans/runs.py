@@ -26,6 +26,7 @@ from tablescope.operators import (
     features,
     histogram,
     hypothesis,
+    normality,
     outliers,
     projection,
 )
@@ -49,15 +50,15 @@ TEST_SCHEMA = (
 
 
 def with_row_key(df: DataFrame, name: str = "_row_key") -> DataFrame:
-    """Add a content key: row hash plus the copy number among identical rows.
+    """Add a key made of the row's hash, its partition, and its number among the equal rows there.
 
-    Independent of partitioning and row order; only identical rows (or hash
-    collisions) share a window partition, so no partition grows with the data.
+    Equal rows are numbered per partition, so that a row repeated many times is
+    not gathered in one task. Write the result before using the key twice.
     """
     cols = [F.col(c) for c in df.columns]
-    h = F.xxhash64(*cols)
-    copy = F.row_number().over(Window.partitionBy(h).orderBy(*cols))
-    return df.withColumn(name, F.concat_ws(":", h.cast("string"), copy.cast("string")))
+    keyed = df.withColumn("_hash", F.xxhash64(*cols)).withColumn("_part", F.spark_partition_id())
+    copy = F.row_number().over(Window.partitionBy("_hash", "_part").orderBy(*cols))
+    return keyed.withColumn(name, F.concat_ws(":", "_hash", "_part", copy)).drop("_hash", "_part")
 
 
 # ---------------------------------------------------------------- tests
@@ -76,17 +77,36 @@ def choose_target(df: DataFrame, candidates: Sequence[str]) -> str | None:
     return columns.pick_numeric_target(df.select(*candidates)).first()["target"] if candidates else None
 
 
-def test_run(df: DataFrame, excluded: int = 0) -> DataFrame:
-    """The combined test section on ``df`` (rows already filtered), one row per test run."""
-    spark = df.sparkSession
-    nums = numeric_columns(df)
+def test_columns(df: DataFrame) -> tuple[str | None, list[tuple[str, int]]]:
+    """The numeric target, and the categorical columns with their numbers of values."""
     ids = _id_like_numeric(df)
-    cands = [c for c in nums if c not in ids]
-    target = choose_target(df, cands)
-    cats = [
-        (r["column"], r["distinct_count"])
-        for r in columns.low_cardinality_categoricals(df).where("eligible").collect()
-    ]
+    target = choose_target(df, [c for c in numeric_columns(df) if c not in ids])
+    groupings = columns.low_cardinality_categoricals(df).where("eligible").collect()
+    return target, [(r["column"], r["distinct_count"]) for r in groupings]
+
+
+def group_means(df: DataFrame, target: str | None, groupings: Sequence[tuple[str, int]]) -> DataFrame:
+    """``(grouped_by, value, n, mean)``: the target's mean per value of every grouping column."""
+    if target is None or not groupings:
+        return df.sparkSession.createDataFrame([], "grouped_by string, value string, n bigint, mean double")
+    names = [c for c, _ in groupings]
+    long = df.select(numeric_value(df, target).alias("_target"), *names).unpivot(
+        ["_target"], names, "grouped_by", "value"
+    )
+    return long.where("value IS NOT NULL").groupBy("grouped_by", "value").agg(
+        F.count("_target").alias("n"), F.avg("_target").alias("mean")
+    )
+
+
+def test_run(
+    df: DataFrame, excluded: int = 0, chosen: tuple[str | None, list[tuple[str, int]]] | None = None
+) -> DataFrame:
+    """The combined test section on ``df`` (rows already filtered), one row per test run.
+
+    ``chosen`` is the outcome of ``test_columns``, where the caller has it.
+    """
+    spark = df.sparkSession
+    target, cats = chosen or test_columns(df)
     parts: list[DataFrame] = []
     binary = next((c for c, d in cats if d == 2), None)
     if target is not None and binary is not None:
@@ -166,28 +186,39 @@ def tests_run_names(tests: DataFrame) -> DataFrame:
 class Patterns:
     """Clustering and anomaly sections of one table, each gated on its own."""
 
-    def __init__(self, df: DataFrame, key: str, min_rows: int = 10, max_k: int = 6):
+    def __init__(
+        self,
+        df: DataFrame,
+        key: str,
+        min_rows: int = 10,
+        max_k: int = 6,
+        clusters: bool = True,
+        anomaly_scores: bool = True,
+    ):
         self.key = key
         self.source = df
         self.rows = df.count()
-        nums = numeric_columns(df)
-        self.runs = len(nums) >= 2 and self.rows >= min_rows
+        enough = len(numeric_columns(df)) >= 2 and self.rows >= min_rows
+        self.clustered = enough and clusters
+        self.scored = enough and anomaly_scores
         self.points = None
         self.dims = 0
         self.sweep = None
         self.labelled = None
         self.scores = None
-        if not self.runs:
+        if not (self.clustered or self.scored):
             return
         pts, kept = features.standardised_features(df, key, include_key=True)
         self.points = materialise(pts)
         self.dims = len(kept)
-        self.sweep, self.labelled = clustering.kmeans_sweep(self.points, max_k=max_k, key=key)
-        self.sweep = materialise(self.sweep)
-        self.scores = anomalies.isolation_forest(self.points, key=key)
+        if self.clustered:
+            sweep, self.labelled = clustering.kmeans_sweep(self.points, max_k=max_k, key=key)
+            self.sweep = materialise(sweep)
+        if self.scored:
+            self.scores = anomalies.isolation_forest(self.points, key=key)
 
     def best(self) -> dict | None:
-        if not self.runs:
+        if not self.clustered:
             return None
         r = self.sweep.where("is_best").first()
         return r.asDict() if r else None
@@ -212,33 +243,47 @@ class Patterns:
             (F.col("size") <= 2).alias("singleton"),
         ).orderBy("cluster")
 
-    def summary(self) -> DataFrame:
-        spark = self.points.sparkSession if self.points is not None else None
-        if not self.runs:
-            return None
-        best = self.best()
-        sizes = self.cluster_sizes()
-        singletons = sizes.agg(F.count_if("singleton").cast("int").alias("singleton_clusters"))
-        anom = anomalies.anomaly_summary(self.scores).select("anomaly_count", "anomaly_pct")
-        head = spark.createDataFrame(
-            [(True, True, *(best[c] if best else None for c in ("k", "silhouette", "quality")), None)],
-            "clustering_ran boolean, anomalies_ran boolean, best_k int, best_silhouette double, "
-            "quality string, note string",
+    def row_labels(self) -> DataFrame:
+        """``(key, cluster, anomaly_score, anomaly_label)`` of every row; NULL where a section did not run."""
+        scores = (
+            self.scores.select(self.key, F.col("score").alias("anomaly_score"), F.col("label").alias("anomaly_label"))
+            if self.scored
+            else self.source.limit(0).select(
+                self.key, F.lit(0.0).alias("anomaly_score"), F.lit(0).alias("anomaly_label")
+            )
         )
-        return attach_row(attach_row(head, singletons), anom).select(
-            "clustering_ran", "anomalies_ran", "best_k", "best_silhouette", "quality",
-            "singleton_clusters", "anomaly_count", "anomaly_pct", "note",
+        keys = self.source.select(self.key)
+        return keys.join(self.cluster_labels(), self.key, "left").join(scores, self.key, "left")
+
+    def anomaly_count(self) -> DataFrame:
+        """One row ``(anomaly_count, anomaly_pct)``, NULL when rows were not scored."""
+        if self.scored:
+            return anomalies.anomaly_summary(self.scores).select("anomaly_count", "anomaly_pct")
+        return self.source.sparkSession.createDataFrame(
+            [(None, None)], "anomaly_count bigint, anomaly_pct double"
         )
 
 
 def pattern_summary(spark: SparkSession, patterns: Patterns) -> DataFrame:
-    if patterns.runs:
-        return patterns.summary()
-    note = "needs at least 2 numeric columns and 10 rows"
-    return spark.createDataFrame(
-        [(False, False, None, None, None, None, None, None, note)],
+    """One row on clusters and anomalies; a section that did not run has NULLs and a note."""
+    best = patterns.best() or {}
+    left_out = [
+        name for name, ran in (("clustering", patterns.clustered), ("anomaly detection", patterns.scored)) if not ran
+    ]
+    note = f"too few rows or numeric columns for {' and '.join(left_out)}" if left_out else None
+    head = spark.createDataFrame(
+        [(patterns.clustered, patterns.scored, best.get("k"), best.get("silhouette"), best.get("quality"), note)],
         "clustering_ran boolean, anomalies_ran boolean, best_k int, best_silhouette double, "
-        "quality string, singleton_clusters int, anomaly_count bigint, anomaly_pct double, note string",
+        "quality string, note string",
+    )
+    singletons = (
+        patterns.cluster_sizes().agg(F.count_if("singleton").cast("int").alias("singleton_clusters"))
+        if best
+        else spark.createDataFrame([(None,)], "singleton_clusters int")
+    )
+    return attach_row(attach_row(head, singletons), patterns.anomaly_count()).select(
+        "clustering_ran", "anomalies_ran", "best_k", "best_silhouette", "quality",
+        "singleton_clusters", "anomaly_count", "anomaly_pct", "note",
     )
 
 
@@ -259,12 +304,18 @@ def eda_sections(df: DataFrame) -> dict[str, DataFrame]:
         "missing_totals": describe.missing_totals(df),
         "descriptive": describe.describe_numeric(df),
         "distribution": describe.distribution_profile(df),
+        "normality": normality.normality_test(df),
+        "histogram": histogram.histogram(df),
         "outliers_iqr": outliers.outliers_iqr(df),
         "outliers_zscore": outliers.outliers_zscore(df),
         "correlation": correlation.pearson_pairs(df),
+        "rank_correlation": correlation.spearman_pairs(df),
         "notable_pairs": correlation.notable_pairs(df, sorted(ids)),
         "categories": categorical.category_profile(df),
+        "top_values": categorical.top_values(df),
+        "rare_values": categorical.rare_values(df),
         "duplicates": duplicates.duplicate_summary(df),
+        "duplicate_columns": duplicates.duplicate_columns(df),
     }
 
 
@@ -273,20 +324,11 @@ def eda_payload(df: DataFrame, sections: dict[str, DataFrame]) -> DataFrame:
     head = columns.row_count(df).select(
         F.struct("rows", F.lit(len(df.columns)).alias("columns")).alias("shape")
     )
-    out = head
-    for name, sec in sections.items():
-        if name == "shape":
-            continue
-        out = attach_row(out, payload(sec, name))
     names = [n for n in sections if n != "shape"]
-    return out.select(
-        F.to_json(
-            F.struct(
-                F.col("shape"),
-                *[F.from_json(F.col(n), "array<map<string,string>>").alias(n) for n in names],
-            )
-        ).alias("payload")
-    )
+    out = head
+    for name in names:
+        out = attach_row(out, sections[name].agg(F.collect_list(F.struct("*")).alias(name)))
+    return out.select(F.to_json(F.struct("shape", *names)).alias("payload"))
 
 
 def basic_profile(df: DataFrame) -> DataFrame:
@@ -320,11 +362,7 @@ def report_header(
     pat = spark.createDataFrame(
         [(best["k"] if best else None,)], "best_k int"
     )
-    anom = (
-        anomalies.anomaly_summary(patterns.scores).select("anomaly_count")
-        if patterns.runs
-        else spark.createDataFrame([(None,)], "anomaly_count bigint")
-    )
+    anom = patterns.anomaly_count().select("anomaly_count")
     out = attach_row(attach_row(attach_row(attach_row(miss, dup), pat), anom), tests_run_names(tests))
     cols = [
         "rows",
@@ -346,10 +384,12 @@ def run_id_now(dataset: str, started: datetime | None = None) -> str:
     return f"{ts}_{base}"
 
 
-def statistics_payload(tests: DataFrame) -> DataFrame:
-    return tests.agg(
-        F.to_json(F.struct(F.collect_list(F.struct(*tests.columns)).alias("tests"))).alias("payload")
-    )
+def statistics_payload(tests: DataFrame, means: DataFrame) -> DataFrame:
+    """One JSON object: the ``tests`` that ran, and the target's ``group_means``."""
+    return attach_row(
+        tests.agg(F.collect_list(F.struct("*")).alias("tests")),
+        means.agg(F.collect_list(F.struct("*")).alias("group_means")),
+    ).select(F.to_json(F.struct("tests", "group_means")).alias("payload"))
 
 
 def patterns_payload(summary: DataFrame) -> DataFrame:
@@ -391,32 +431,33 @@ def analysis_run(
 
     ``key`` names a unique row key; without one a content key is added.
     Returns the sections by name, including ``header`` and ``rows`` (the
-    store rows written).
+    store rows written). The cluster and anomaly label of every row is saved
+    beside the store, see ``results_store.labels_path``.
     """
     spark = df.sparkSession
     run_id = run_id_now(dataset, started)
-    base = df
     if key is None:
         key = "_row_key"
         df = materialise(with_row_key(df, key))
     data = df.drop("_row_key") if key == "_row_key" else df
     plan = rules.plan_rules(data)
     eligible = {r["rule"]: r["eligible"] for r in plan.collect()}
-    patterns = Patterns(data if key in data.columns else df, key) if (
-        eligible.get("discover_clusters") or eligible.get("detect_anomalies")
-    ) else Patterns(df.limit(0), key)
+    patterns = Patterns(
+        df, key, clusters=eligible["discover_clusters"], anomaly_scores=eligible["detect_anomalies"]
+    )
     excluded = 0
     test_input = data
-    if exclude_anomalies and patterns.runs:
+    if exclude_anomalies and patterns.scored:
         flagged = patterns.scores.where(F.col("label") == -1).select(key)
-        kept = df.join(flagged, key, "left_anti")
-        test_input = kept.drop("_row_key") if key == "_row_key" else kept
-        excluded = int(patterns.scores.where(F.col("label") == -1).count())
-    tests = materialise(
-        test_run(test_input, excluded)
-        if eligible.get("run_statistical_tests")
-        else spark.createDataFrame([], TEST_SCHEMA)
-    )
+        test_input = materialise(df.join(flagged, key, "left_anti").select(*data.columns))
+        excluded = flagged.count()
+    if eligible["run_statistical_tests"]:
+        chosen = test_columns(test_input)
+        tests = materialise(test_run(test_input, excluded, chosen))
+        means = group_means(test_input, *chosen)
+    else:
+        tests = spark.createDataFrame([], TEST_SCHEMA)
+        means = group_means(test_input, None, [])
     header = materialise(report_header(data, patterns, tests, run_id))
     secs = eda_sections(data)
     steps = rules.next_steps(secs["missing_totals"], secs["duplicates"])
@@ -424,14 +465,18 @@ def analysis_run(
     payloads = {
         "eda": eda_payload(data, secs),
         "patterns": patterns_payload(summary),
-        "statistics": statistics_payload(tests),
+        "statistics": statistics_payload(tests, means),
         "report": report_payload(header, steps),
     }
     rows = results_store.section_rows(spark, run_id, dataset, payloads)
     if store_path is not None:
         results_store.save_run(rows, store_path)
+        labels = patterns.row_labels().withColumnRenamed(key, "row_key")
+        results_store.save_run(
+            labels.withColumn("row_key", F.col("row_key").cast("string")).withColumn("run_id", F.lit(run_id)),
+            results_store.labels_path(store_path),
+        )
         rows = results_store.read_store(spark, store_path).where(F.col("run_id") == run_id)
-    del base
     return {
         "plan": plan,
         "header": header,
@@ -444,40 +489,48 @@ def analysis_run(
 
 
 def chart_data(df: DataFrame, key: str) -> DataFrame:
-    """``(chart, shown, reason, data_rows)``: every chart's aggregate with its rule."""
+    """``(chart, shown, reason, series, data)``: one row per drawn item of every chart.
+
+    ``data`` is the item as JSON: a bin, a curve point, a bar, a cell or a
+    scattered row. A chart without data keeps one row that holds its rule.
+    """
     spark = df.sparkSession
     ids = sorted(_id_like_numeric(df))
     notable = correlation.notable_pairs(df, ids)
     patterns = Patterns(df, key)
-    data = {
-        "distributions": histogram.density_histogram(df),
-        "skewness": describe.skewness_chart(df),
-        "correlation_heatmap": correlation_heatmap(df),
-        "pair_plot": pair_columns(df),
-    }
-    if patterns.runs:
-        best = patterns.best()
+    best = patterns.best() or {}
+    series = [
+        ("distributions", "histogram", histogram.density_histogram(df)),
+        ("distributions", "density curve", histogram.kde_curve(df)),
+        ("skewness", "bars", describe.skewness_chart(df)),
+        ("correlation_heatmap", "cells", correlation_heatmap(df)),
+        ("pair_plot", "columns", pair_columns(df)),
+    ]
+    if best:
         pca = projection.pca_2d(patterns.points, patterns.dims, key=key)
-        data["cluster_scatter"] = pca.join(patterns.cluster_labels(), key)
-        data["cluster_sizes"] = patterns.cluster_sizes()
-        data["silhouette_scores"] = patterns.sweep
-        data["anomaly_scatter"] = top2_variance_scatter(df, key, patterns.scores)
-        quality = spark.createDataFrame([(best["quality"],)], "quality string")
-        anom = anomalies.anomaly_summary(patterns.scores).select("anomaly_count")
-    else:
-        quality = spark.createDataFrame([(None,)], "quality string")
-        anom = spark.createDataFrame([(None,)], "anomaly_count bigint")
-    rules_df = rules.chart_rules(notable.agg(F.count(F.lit(1)).alias("notable")), quality, anom)
-    counts = [
-        d.agg(F.count(F.lit(1)).cast("bigint").alias("data_rows")).select(
-            F.lit(name).alias("chart"), "data_rows"
+        series += [
+            ("cluster_scatter", "rows", pca.join(patterns.cluster_labels(), key)),
+            ("cluster_sizes", "bars", patterns.cluster_sizes()),
+            ("silhouette_scores", "line", patterns.sweep),
+        ]
+    if patterns.scored:
+        series.append(("anomaly_scatter", "rows", top2_variance_scatter(df, key, patterns.scores)))
+    shown = materialise(
+        rules.chart_rules(
+            notable.agg(F.count(F.lit(1)).alias("notable")),
+            spark.createDataFrame([(best.get("quality"),)], "quality string"),
+            patterns.anomaly_count().select("anomaly_count"),
         )
-        for name, d in data.items()
-    ]
-    c = counts[0]
-    for x in counts[1:]:
-        c = c.unionByName(x)
-    return rules_df.join(c, "chart", "left")
+    )
+    drawn = {chart for chart, _, _ in series}
+    out = shown.where(~F.col("chart").isin(*drawn)).select(
+        "*", F.lit(None).cast("string").alias("series"), F.lit(None).cast("string").alias("data")
+    )
+    for chart, name, items in series:
+        data = items.select(F.to_json(F.struct("*")).alias("data"))
+        rule = shown.where(F.col("chart") == chart)
+        out = out.unionByName(attach_row(data, rule).withColumn("series", F.lit(name)))
+    return out
 
 
 def correlation_heatmap(df: DataFrame) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 from datetime import datetime
 
+from tablescope import jobs
+from tablescope.plans import runs
 from tablescope.sources import results_store, uploads
 from tablescope.streaming import intake, order_profile
 
@@ -94,3 +97,35 @@ def test_order_profile_counts_each_record_once(spark):
     assert res["id"]["rows"] == 6 and res["id"]["mean"] == 2.0
     assert res["v"]["missing_count"] == 4 and res["v"]["n"] == 2
     assert res["s"]["n"] is None and res["s"]["missing_count"] == 2
+
+
+def test_whole_run_keeps_sections_and_row_labels(spark, tmp_path):
+    rows = [(i, float(i % 7), 100.0 - i, "ab"[i % 2], "xyz"[i % 3]) for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, price double, score double, side string, kind string")
+    store = str(tmp_path / "store")
+    out = runs.analysis_run(df, "built", store, key="id")
+    payload = {r["section"]: r["payload"] for r in out["rows"].collect()}
+    assert set(payload) == set(results_store.SECTIONS)
+    eda = json.loads(payload["eda"])
+    assert eda["shape"] == {"rows": 60, "columns": 5}
+    assert {"normality", "histogram", "rank_correlation", "top_values"} <= set(eda)
+    assert isinstance(eda["descriptive"][0]["mean"], float)
+    assert json.loads(payload["statistics"])["group_means"]
+    labels = spark.read.parquet(results_store.labels_path(store))
+    assert labels.where("cluster IS NOT NULL AND anomaly_label IS NOT NULL").count() == 60
+
+
+def test_small_table_is_scored_but_not_clustered(spark):
+    df = spark.createDataFrame([(i, float(i % 7), float(i % 5)) for i in range(30)], "id long, a double, b double")
+    row = runs.analysis_run(df, "small", None, key="id")["patterns"].first()
+    assert (row["clustering_ran"], row["anomalies_ran"], row["best_k"]) == (False, True, None)
+
+
+def test_uploads_are_analysed_once(spark, tmp_path):
+    files = [(1, "a.csv", "x,y\n1,2\n3,4\n"), (2, "b.xlsx", ""), (3, "c.csv", "x\n")]
+    spark.createDataFrame(files, "file_id long, file_name string, content string").write.parquet(
+        str(tmp_path / "upload_files.parquet")
+    )
+    first, again = ({r["file_id"]: r for r in jobs.analyze_uploads(spark, str(tmp_path)).collect()} for _ in "12")
+    assert [first[i]["status"] for i in (1, 2, 3)] == ["analyzed", "unsupported", "rejected"]
+    assert (first[1]["rows"], first[1]["columns"]) == (2, 2) and first == again
