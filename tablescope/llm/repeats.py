@@ -1,7 +1,8 @@
 """Remove passages that repeat across documents, sentence by sentence.
 
-From every sentence a span runs over as many sentences as hold 20 words, two at least and
-eight at most. Spans are hashed on their lower-case words and joined over the whole corpus.
+From every sentence a span runs on over as many sentences as it takes to reach 20 words, two at
+least, and another runs back from it in the same way, so that the ends of a passage are covered
+like its beginning. Spans are hashed on their lower-case words and joined over the whole corpus.
 A sentence goes if a span covers it that also occurs earlier, so each sentence stays where it
 first occurs. Earlier means a smaller document id, then an earlier place in the text.
 
@@ -26,7 +27,6 @@ from tablescope.llm.tokens import Words, read_words, slices, span_hashes
 from tablescope.session import materialise
 
 SPAN_WORDS = 20
-SPAN_SENTENCES = 8
 
 _STOP = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 
@@ -42,17 +42,24 @@ def sentence_starts(found: Words) -> np.ndarray:
     return np.r_[0, np.flatnonzero(last) + 1]
 
 
+def _runs(starts: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shortest spans on and back from each sentence: first sentence, the one after the last, and text."""
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    each = np.arange(len(text))
+    on = np.maximum(np.searchsorted(starts, starts[:-1] + SPAN_WORDS), each + 2)
+    back = np.minimum(np.searchsorted(starts, starts[1:] - SPAN_WORDS, "right") - 1, each - 1)
+    ends, begins = on <= first[text + 1], back >= first[text]
+    begins[begins] = on[back[begins]] != each[begins] + 1  # not the same span twice
+    return np.r_[each[ends], back[begins]], np.r_[on[ends], each[begins] + 1], np.r_[text[ends], text[begins]]
+
+
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, texts in slices(batch.column("text")):
             found = read_words(texts)
             starts = sentence_starts(found)
             first = np.searchsorted(starts, found.of_text)  # each text's first sentence
-            text = np.repeat(np.arange(len(texts)), np.diff(first))
-            at = np.arange(len(starts) - 1)
-            end = np.maximum(np.searchsorted(starts, starts[:-1] + SPAN_WORDS), at + 2)
-            fits = (end <= first[text + 1]) & (end - at <= SPAN_SENTENCES)
-            at, end, text = at[fits], end[fits], text[fits]
+            at, end, text = _runs(starts, first)
             rows = pa.array(row + text)
             yield pa.RecordBatch.from_arrays(
                 [

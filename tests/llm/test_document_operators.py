@@ -215,3 +215,11 @@ def test_repeated_passages_stay_where_they_first_occur(spark):
     left = [r["text"] for r in repeats.without_repeats(table(spark, texts)).orderBy("doc_id").collect()]
     assert left[0] == texts[0] and left[4] == texts[4]
     assert all(passage not in t and invented(20 + i, 9) in t for i, t in enumerate(left[1:4], 1))
+
+
+def test_repeated_passages_of_short_lines_go_to_their_last_line(spark):
+    short = "\n".join(invented(200 + k, 2) for k in range(12))
+    ending = f"{invented(230, 25)}. {invented(231, 25)}. {invented(232, 3)}."
+    texts = [f"{invented(240 + i, 9)}.\n{short}\n{invented(250 + i, 9)}.\n{ending}\n{invented(260 + i, 9)}." for i in range(2)]
+    left = [r["text"] for r in repeats.without_repeats(table(spark, texts)).orderBy("doc_id").collect()]
+    assert left == [texts[0], f"{invented(241, 9)}.\n{invented(251, 9)}.\n{invented(261, 9)}."]
