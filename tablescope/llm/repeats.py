@@ -1,16 +1,16 @@
 """Remove passages that repeat across documents, sentence by sentence.
 
-From every sentence a span runs on over as many sentences as it takes to reach 20 words, two at
-least, and another runs back from it in the same way, so that the ends of a passage are covered
-like its beginning. Spans are hashed on their lower-case words and joined over the whole corpus.
-A sentence goes if a span covers it that also occurs earlier, so each sentence stays where it
-first occurs. Earlier means a smaller document id, then an earlier place in the text.
+From every sentence a span runs on over as many sentences as it takes to reach 20 words, and
+another runs back from it in the same way, so that the ends of a passage are covered like its
+beginning. A sentence of 20 words or more is a span of its own. Spans are hashed on their
+lower-case words and joined over the whole corpus. A sentence goes if a span covers it that also
+occurs earlier, so each sentence stays where it first occurs. Earlier means a smaller document id, then an earlier place in the text.
 
 A sentence ends with a word that ends in a stop, or with a line.
 
-Defined cases: missing texts stay missing; texts of one sentence, and passages of under 20
-words, are never repeats; rows that repeat both id and text are one document and treated alike;
-documents without an id count as the last ones; further columns are kept as they are.
+Defined cases: missing texts stay missing; passages of under 20 words are never repeats; rows
+that repeat both id and text are one document and treated alike; documents without an id count
+as the last ones; further columns are kept as they are.
 """
 
 from __future__ import annotations
@@ -46,8 +46,8 @@ def _runs(starts: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """The shortest spans on and back from each sentence: first sentence, the one after the last, and text."""
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     each = np.arange(len(text))
-    on = np.maximum(np.searchsorted(starts, starts[:-1] + SPAN_WORDS), each + 2)
-    back = np.minimum(np.searchsorted(starts, starts[1:] - SPAN_WORDS, "right") - 1, each - 1)
+    on = np.searchsorted(starts, starts[:-1] + SPAN_WORDS)
+    back = np.searchsorted(starts, starts[1:] - SPAN_WORDS, "right") - 1
     ends, begins = on <= first[text + 1], back >= first[text]
     begins[begins] = on[back[begins]] != each[begins] + 1  # not the same span twice
     return np.r_[each[ends], back[begins]], np.r_[on[ends], each[begins] + 1], np.r_[text[ends], text[begins]]

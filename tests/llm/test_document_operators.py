@@ -223,3 +223,10 @@ def test_repeated_passages_of_short_lines_go_to_their_last_line(spark):
     texts = [f"{invented(240 + i, 9)}.\n{short}\n{invented(250 + i, 9)}.\n{ending}\n{invented(260 + i, 9)}." for i in range(2)]
     left = [r["text"] for r in repeats.without_repeats(table(spark, texts)).orderBy("doc_id").collect()]
     assert left == [texts[0], f"{invented(241, 9)}.\n{invented(251, 9)}.\n{invented(261, 9)}."]
+
+
+def test_one_long_sentence_is_a_repeated_passage(spark):
+    long = f"{invented(270, 25)}."
+    texts = [f"{invented(280 + i, 9)}. {long} {invented(290 + i, 9)}." for i in range(2)]
+    left = [r["text"] for r in repeats.without_repeats(table(spark, texts)).orderBy("doc_id").collect()]
+    assert left == [texts[0], texts[1].replace(f"{long} ", "")]
