@@ -52,11 +52,6 @@ def text_key(text: Column) -> Column:
     return F.md5(text.cast("binary"))
 
 
-def whole_and_text(docs: DataFrame) -> DataFrame:
-    """Every row as one column ``document``, which keeps its columns apart from new ones, and its ``text``."""
-    return docs.select(F.struct("*").alias("document"), "text")
-
-
 def fold(doc_id: Column, parts: int) -> Column:
     """Which of ``parts`` folds a document belongs to; a missing id belongs to fold 0."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts, F.lit(0))

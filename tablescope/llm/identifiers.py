@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tablescope.llm.common import documents, per_text, small_side, text_key
 from tablescope.session import materialise
@@ -171,7 +172,7 @@ def _with_learned(rows: DataFrame) -> DataFrame:
     return rows.join(small_side(learned_spans(rows)), text_key(F.col("text")) == F.col("of_text"), "left").drop("of_text")
 
 
-def _mask(texts: pa.Array, learned: pa.Array) -> list[pa.Array]:
+def _mask(texts: pa.Array, learned: pa.Array) -> pa.Array:
     masked = []
     for text, more in zip(texts, learned.to_pylist(), strict=True):
         text, free, parts = text.as_py(), 0, []
@@ -180,13 +181,14 @@ def _mask(texts: pa.Array, learned: pa.Array) -> list[pa.Array]:
                 parts += [text[free:start], f"<{KINDS[kind].upper()}>"]
             free = max(free, end)
         masked.append(text and "".join([*parts, text[free:]]))
-    return [pa.array(masked, pa.string())]
+    return pa.array(masked, pa.string())
 
 
 def without_identifiers(docs: DataFrame) -> DataFrame:
     """All documents with all their columns; personal data give way to their kind, as in ``<EMAIL>``."""
     rows = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("document"), "text")
-    masked = per_text(_with_learned(rows), _mask, "text string", ("text", "learned"))
+    mask = F.arrow_udf(_mask, StringType())  # only text and spans leave the JVM
+    masked = _with_learned(rows).withColumn("text", mask("text", "learned"))
     return masked.select(*("text" if c == "text" else F.col("document")[c].alias(c) for c in docs.columns))
 
 

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed in slices of about so many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _BLANK = np.zeros(256, bool)

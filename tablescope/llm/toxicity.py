@@ -20,8 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from tablescope.llm.common import documents, held_out, labelled_sample, per_text, whole_and_text
+from tablescope.llm.common import documents, held_out, labelled_sample, per_text
 from tablescope.llm.tokens import NOT_LETTER, Words, beginnings, groups, read_words, slices
 from tablescope.session import materialise
 from tablescope.sources.tables import read_table
@@ -185,8 +186,13 @@ def toxicity(rows: DataFrame, model: Model) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below the threshold, with all their columns."""
-    scored = toxicity(whole_and_text(docs), train(docs, labels))
-    return scored.where(F.col("score") < TOXIC_FROM).select("document.*")
+    read = _score(train(docs, labels))
+
+    @F.arrow_udf(DoubleType())
+    def score(texts: pa.Array) -> pa.Array:  # only the text leaves the JVM
+        return read(texts)[0]
+
+    return docs.where(score("text") < TOXIC_FROM)
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
