@@ -157,13 +157,16 @@ class Vocabulary:
 
 
 def token_ids(text: Column, vocabulary: Vocabulary) -> Column:
-    """The ids of a text, as an array of integers."""
+    """The ids of a text, as an array of integers.
+
+    The column counts as not deterministic, so that Spark works it out once however often a query names it.
+    """
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
         return vocabulary.encode(texts)
 
-    return encode(text)
+    return encode.asNondeterministic()(text)
 
 
 def decoded_text(ids: Column, vocabulary: Vocabulary) -> Column:
