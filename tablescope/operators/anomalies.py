@@ -29,9 +29,8 @@ def average_path(m: float | np.ndarray) -> np.ndarray:
     """c(m): mean path length of an unsuccessful search in a binary tree of m points."""
     m = np.asarray(m, dtype=float)
     out = np.zeros_like(m)
-    big = m > 2
+    big = m >= 2
     out[big] = 2.0 * (np.log(m[big] - 1.0) + EULER_GAMMA) - 2.0 * (m[big] - 1.0) / m[big]
-    out[m == 2] = 1.0
     return out
 
 

@@ -108,7 +108,8 @@ def distinct_counts_approx(df: DataFrame, lg_entries: int = 14) -> DataFrame:
 
     def typed(c: str):
         dtype = df.schema[c].dataType
-        return numeric_value(df, c) if role_of(dtype) == "numeric" else text_value(df, c)
+        # a sketch leaves empty strings out
+        return numeric_value(df, c) if role_of(dtype) == "numeric" else F.concat(F.lit("'"), text_value(df, c))
 
     wide = df.agg(
         F.count(F.lit(1)).alias("_rows"),

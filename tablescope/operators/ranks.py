@@ -34,6 +34,14 @@ def value_counts(long_df: DataFrame, group_cols: Sequence[str], value: str = "va
     return long_df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("count"))
 
 
+def splits_below(splits: Column, value: Column, most: int) -> Column:
+    """How many of up to ``most`` sorted split points are below a value, by binary search."""
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(most.bit_length()))))
+    return F.aggregate(
+        steps, F.lit(0), lambda found, step: F.when(F.get(splits, found + step - 1) < value, found + step).otherwise(found)
+    )
+
+
 def ranked_counts(
     counts: DataFrame,
     group_cols: Sequence[str],
@@ -51,13 +59,14 @@ def ranked_counts(
     spark = counts.sparkSession
     nranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     probs = [i / nranges for i in range(1, nranges)] or [0.5]
+    counts = materialise(counts)  # read three times below
     # written once, as two branches below must cut at the very same values
     splits = materialise(
         counts.groupBy(*groups).agg(F.array_distinct(F.percentile_approx(value, probs, 10_000)).alias("_splits"))
     )
     # one row per group, and groups are columns or pairs of columns of one table
     counts = counts.join(F.broadcast(splits), groups).withColumn(
-        "_range", F.size(F.filter("_splits", lambda s: s < F.col(value)))
+        "_range", splits_below(F.col("_splits"), F.col(value), len(probs))
     ).drop("_splits")
     totals = counts.groupBy(*groups, "_range").agg(F.sum("count").alias("_range_n"))
     by_group = Window.partitionBy(*groups)

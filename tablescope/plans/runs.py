@@ -108,13 +108,14 @@ def test_run(
     spark = df.sparkSession
     target, cats = chosen or test_columns(df)
     parts: list[DataFrame] = []
-    binary = next((c for c, d in cats if d == 2), None)
-    if target is not None and binary is not None:
+    split = next((c for c, d in cats if d == 2), next((c for c, d in cats if d > 2), None))
+    enough = (F.col("n_a") > 1) & (F.col("n_b") > 1)
+    if target is not None and split is not None:
         values = sorted(
-            r["value"] for r in categorical.string_value_counts(df, [binary]).select("value").collect()
+            r["value"] for r in categorical.string_value_counts(df, [split]).select("value").collect()
         )
         a, b = values[0], values[1]
-        t = hypothesis.ttest(df, target, binary, a, b)
+        t = hypothesis.ttest(df, target, split, a, b).where(enough)
         parts.append(
             t.select(
                 F.lit("t-test").alias("test"), "numeric_column", "grouped_by", "statistic",
@@ -122,7 +123,7 @@ def test_run(
                 "significant",
             )
         )
-        u = hypothesis.mann_whitney(df, target, binary, a, b)
+        u = hypothesis.mann_whitney(df, target, split, a, b).where(enough)
         parts.append(
             u.select(
                 F.lit("mann-whitney").alias("test"), "numeric_column", "grouped_by", "statistic",
