@@ -32,7 +32,7 @@ from tablescope.operators import (
     projection,
     ranks,
 )
-from tablescope.plans import rules, runs
+from tablescope.plans import rules, runs, upload_runs
 from tablescope.roles import is_missing, numeric_columns, numeric_long, with_table_name
 from tablescope.session import materialise, work_path
 from tablescope.sources import results_store, uploads
@@ -515,49 +515,58 @@ def _read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def analyze_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validate, parse and profile every upload; one run per analysed file.
+def _analysed_uploads(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Analyse every upload that has no saved run yet.
 
-    A ledger beside the results store gives every file its run before anything
-    is saved. A run that was stopped is taken up under the same run_id, and a
-    file whose run is saved is not analysed again.
+    Returns the status of all uploads and the report headers of the analysed ones. A ledger beside
+    the results store gives every file its run before anything is saved. A run that was stopped is
+    taken up under the same run_id, and a file whose run is saved is not analysed again.
     """
     files = read_table(spark, base_dir, UPLOADS)
     ledger_path = work_path(spark, "upload_ledger", _source_tag(base_dir))
-    ledger_schema = "file_id bigint, run_id string"
+    headers_path = work_path(spark, "upload_headers", _source_tag(base_dir))
     store = results_store_path(spark)
     status = uploads.upload_status(files)
     shape = uploads.csv_columns(files).groupBy("file_id").agg(
         F.max("rows").alias("rows"), F.count(F.lit(1)).cast("int").alias("columns")
     )
-    analysed = status.join(shape, "file_id", "left").where(
-        (F.col("status") == "accepted") & (F.col("rows") >= 1)
-    )
+    status = materialise(status.join(shape, "file_id", "left"))
+    accepted = status.where((F.col("status") == "accepted") & (F.col("rows") >= 1))
     stamp = datetime.now().strftime("%Y%m%d_%H%M%S")
     base = F.regexp_replace(F.col("file_name"), r"\.csv$", "")
     new_runs = materialise(
-        analysed.join(_read_if_written(spark, ledger_path, ledger_schema), "file_id", "left_anti")
+        accepted.join(_read_if_written(spark, ledger_path, LEDGER), "file_id", "left_anti")
         .select("file_id", F.concat(F.lit(stamp + "_"), base).alias("run_id"))
         .dropDuplicates(["file_id"])
     )
     if not new_runs.isEmpty():
         new_runs.write.mode("append").parquet(ledger_path)
-    ledger = _read_if_written(spark, ledger_path, ledger_schema)
+    ledger = _read_if_written(spark, ledger_path, LEDGER)
     saved = _read_if_written(spark, store, "run_id string").distinct()
     pending = materialise(ledger.join(saved, "run_id", "left_anti"))
     if not pending.isEmpty():
-        profile = upload_profiles(uploads.typed_cells(files).join(pending, "file_id"))
-        names = analysed.select("file_id", "file_name").dropDuplicates(["file_id"])
-        sections = pending.join(names, "file_id").join(profile, "file_id").select(
-            "run_id",
-            F.col("file_name").alias("dataset"),
-            F.localtimestamp().alias("generated_at"),
-            F.lit("eda").alias("section"),
-            "payload",
-        )
-        results_store.save_run(sections, store)
+        of_run = pending.join(status.select("file_id", F.col("file_name").alias("dataset")), "file_id")
+        found = upload_runs.analyse_files(uploads.typed_cells(files).join(pending.select("file_id"), "file_id", "left_semi"))
+        # the sections come last, as they mark a run as saved
+        results_store.save_run(found.headers.join(pending, "file_id"), headers_path)
+        results_store.save_run(found.labels.join(pending, "file_id"), f"{results_store.labels_path(store)}_uploads")
+        sections = found.sections.join(of_run, "file_id").withColumn("generated_at", F.localtimestamp())
+        results_store.save_run(sections.select("run_id", "dataset", "generated_at", "section", "payload"), store)
+    return status.join(ledger, "file_id", "left"), _read_if_written(spark, headers_path, HEADERS)
+
+
+LEDGER = "file_id bigint, run_id string"
+HEADERS = (
+    "file_id bigint, run_id string, rows bigint, columns int, overall_missing_pct double, duplicate_rows bigint, "
+    "notable_pairs bigint, best_k int, anomaly_count bigint, tests_run string"
+)
+
+
+def analyze_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate, parse and fully analyse every upload; one saved run per analysed file."""
+    status, _ = _analysed_uploads(spark, base_dir)
     ok = F.col("run_id").isNotNull()
-    return status.join(shape, "file_id", "left").join(ledger, "file_id", "left").select(
+    return status.select(
         "file_id",
         "file_name",
         F.when(ok, F.lit("analyzed")).otherwise(
@@ -569,37 +578,9 @@ def analyze_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def upload_profiles(cells: DataFrame) -> DataFrame:
-    """Per file: one JSON eda payload with shape, missing and numeric statistics.
-
-    All files are profiled together: statistics are grouped by
-    ``(file_id, column)``, so one job serves any number of uploads.
-    """
-    per_col = cells.groupBy("file_id", "position", "column_name", "dtype").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("text").isNull()).alias("missing_count"),
-        F.count("number").alias("n"),
-        F.avg("number").alias("mean"),
-        F.stddev_samp("number").alias("std"),
-        F.min("number").alias("min"),
-        F.max("number").alias("max"),
-        F.count_distinct("text").alias("unique_count"),
-    )
-    per_file = per_col.groupBy("file_id").agg(
-        F.max("rows").alias("rows"),
-        F.count(F.lit(1)).alias("columns"),
-        F.sort_array(
-            F.collect_list(
-                F.struct("position", "column_name", "dtype", "missing_count", "n", "mean", "std", "min", "max", "unique_count")
-            )
-        ).alias("columns_profile"),
-    )
-    return per_file.select(
-        "file_id",
-        F.to_json(
-            F.struct(F.struct("rows", "columns").alias("shape"), F.col("columns_profile").alias("columns"))
-        ).alias("payload"),
-    )
+def upload_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The report header of every analysed upload; files without a saved run are analysed first."""
+    return _analysed_uploads(spark, base_dir)[1]
 
 
 # ------------------------------------------------------------ streams

@@ -34,7 +34,7 @@ def average_path(m: float | np.ndarray) -> np.ndarray:
     return out
 
 
-def _grow(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> dict[str, list]:
+def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> dict[str, list]:
     feature, threshold, left, right, size = [], [], [], [], []
 
     def node(idx: np.ndarray, depth: int) -> int:
@@ -64,7 +64,7 @@ def _grow(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> dict[str,
     return {"feature": feature, "threshold": threshold, "left": left, "right": right, "size": size}
 
 
-def _path_lengths(x: np.ndarray, tree: dict, max_depth: int) -> np.ndarray:
+def path_lengths(x: np.ndarray, tree: dict, max_depth: int) -> np.ndarray:
     feat = np.asarray(tree["feature"])
     thr = np.asarray(tree["threshold"])
     lft = np.asarray(tree["left"])
@@ -125,7 +125,7 @@ def isolation_forest(
         pdf = pdf.sort_values("_r")
         t = int(pdf["tree"].iloc[0])
         x = np.stack(pdf["features"].to_numpy()).astype(float)
-        tree = _grow(x, np.random.default_rng([seed, t]), max_depth)
+        tree = grow_tree(x, np.random.default_rng([seed, t]), max_depth)
         return pd.DataFrame({"tree": [t], **{k: [v] for k, v in tree.items()}})
 
     schema = (
@@ -145,7 +145,7 @@ def isolation_forest(
             x = np.stack(pdf["features"].to_numpy()).astype(float)
             total = np.zeros(len(x))
             for tr in trees:
-                total += _path_lengths(x, tr, max_depth)
+                total += path_lengths(x, tr, max_depth)
             mean = total / max(len(trees), 1)
             yield pd.DataFrame({key: pdf[key].to_numpy(), "score": -np.power(2.0, -mean / norm)})
 

@@ -1,11 +1,11 @@
 """K-means sweeps and silhouettes.
 
-K-means trains every (k, start) model of a sweep together: each Lloyd
+K-means tries its starts on a weighted summary of the points, of bounded size,
+and finishes the best ones on all points. These are trained together: each Lloyd
 iteration is one pass over the points in which every task assigns its
 points to the nearest centre of every model and emits per-cluster partial
 sums; a grouped sum combines them. Only centres (sum of k over models, times
-dimensions) travel to the driver. Starts are seeded by k-means++ over all
-points.
+dimensions) and the summary travel to the driver.
 
 Silhouettes need the mean distance from each point to every cluster:
 
@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from tablescope.session import materialise
 
 HASH_SPACE = 1 << 30
+#: Weighted points on which all starts of k-means run, at most; and the starts per k that go on.
+SUMMARY, FINALISTS = 2_000, 2
 
 
 def _hash_unit(key: str, seed: int, *extra) -> Column:
@@ -80,67 +82,78 @@ def _matrices(batches: Iterator[pd.DataFrame], dims: int) -> Iterator[tuple[np.n
             yield np.frombuffer(hashes, np.uint64), np.frombuffer(matrix).reshape(-1, dims)
 
 
-def _squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     d2 = np.sum(x * x, axis=1)[:, None] - 2 * x @ centres.T + np.sum(centres * centres, axis=1)
     return np.maximum(d2, 0.0)
 
 
-def _exponentials(hashes: np.ndarray, stream: int) -> np.ndarray:
-    """One exponential variate per point, fixed by its hash and the stream (SplitMix64 mixing)."""
-    z = hashes + np.uint64(stream * 0x9E3779B97F4A7C15 % 2**64)
-    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    z = z ^ (z >> np.uint64(31))
-    return -np.log(((z >> np.uint64(11)).astype(float) + 0.5) / 2.0**53)
+def partition(
+    x: np.ndarray, k: int, rng: np.random.Generator, starts: int = 10, weights: np.ndarray | None = None
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """K-means of a matrix that fits one task: the least sum of squares, its labels and its centres.
 
+    Every start draws its centres by k-means++ and runs until no point changes its cluster.
+    """
+    weights = np.ones(len(x)) if weights is None else weights
+    best = (np.inf, np.zeros(len(x), int), x[:k])
+    for _ in range(starts):
+        centres = x[[rng.choice(len(x), p=weights / weights.sum())]]
+        while len(centres) < k:
+            far = squared_distances(x, centres).min(axis=1) * weights
+            centres = np.vstack([centres, x[rng.choice(len(x), p=far / far.sum() if far.sum() > 0 else None)]])
+        labels = None
+        while True:
+            now = squared_distances(x, centres).argmin(axis=1)
+            if labels is not None and (now == labels).all():
+                break
+            labels, member = now, np.eye(k)[now] * weights[:, None]
+            sizes = member.sum(axis=0)[:, None]
+            centres = np.where(sizes > 0, member.T @ x / np.maximum(sizes, 1e-300), centres)
+        within = float((((x - centres[labels]) ** 2).sum(axis=1) * weights).sum())
+        if within < best[0]:
+            best = within, labels, centres
+    return best
 
-def _seed_centres(packed: DataFrame, ks: Sequence[int], dims: int) -> list[np.ndarray]:
-    """k-means++ centres per model, drawn from all points in max(k) passes.
 
-    A point is drawn with probability proportional to its squared distance from
-    the centres so far: it is the one with the smallest exponential variate
-    divided by that distance. A minimum combines over tasks, so no point is
-    gathered but the winners, and the draw does not depend on partitioning.
-    """
-    chosen: list[list] = [[] for _ in ks]
-    for step in range(max(ks)):
-        drawing = {m: np.array(chosen[m]) for m, k in enumerate(ks) if k > step}
-
-        def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            best: dict[int, tuple[float, list]] = {}
-            for hashes, x in _matrices(batches, dims):
-                for m, centres in drawing.items():
-                    race = _exponentials(hashes, 1 + m * len(ks) * max(ks) + step)
-                    if step:
-                        with np.errstate(divide="ignore"):
-                            race = race / _squared_distances(x, centres).min(axis=1)
-                    i = int(np.argmin(race))
-                    if m not in best or race[i] < best[m][0]:
-                        best[m] = (float(race[i]), x[i].tolist())
-            yield pd.DataFrame(
-                [(m, race, point) for m, (race, point) in best.items()], columns=["model", "race", "point"]
-            )
+def _summary(points: DataFrame, packed: DataFrame, key: str, seed: int, dims: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``SUMMARY`` weighted points that stand for all: the means of what lies nearest to each drawn point.
 
-        winners = (
-            packed.mapInPandas(draw, "model int, race double, point array<double>")
-            .groupBy("model")
-            .agg(F.min(F.struct("race", "point")).alias("won"))
-            .collect()
-        )
-        for r in winners:
-            chosen[r["model"]].append(r["won"]["point"])
-    return [np.array(c) for c in chosen]
+    The points are drawn by hash. As every point counts towards one mean, none is left out, and
+    with fewer points than ``SUMMARY`` the summary is the points themselves.
+    """
+    drawn = points.select("features").orderBy(F.xxhash64(F.col(key), F.lit(seed)), key).limit(SUMMARY).collect()
+    near = np.unique(np.array([r["features"] for r in drawn], dtype=float), axis=0)
+
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((len(near), dims + 1))
+        for _, matrix in _matrices(batches, dims):
+            for x in np.array_split(matrix, len(matrix) // 4096 + 1):
+                nearest = squared_distances(x, near).argmin(axis=1)
+                total[:, 0] += np.bincount(nearest, minlength=len(near))
+                for d in range(dims):
+                    total[:, d + 1] += np.bincount(nearest, x[:, d], len(near))
+        yield pd.DataFrame({"slot": np.arange(total.size), "part": total.reshape(-1)})
+
+    total = np.zeros((len(near), dims + 1))
+    # as many rows as the summary has numbers, however many points there are
+    for r in packed.mapInPandas(gather, "slot int, part double").groupBy("slot").agg(F.sum("part").alias("total")).collect():
+        total.flat[r["slot"]] = r["total"]
+    total = total[total[:, 0] > 0]
+    return total[:, 1:] / total[:, :1], total[:, 0]
 
 
 def kmeans_models(
     points: DataFrame,
     k_values: Sequence[int],
-    starts: int = 10,
+    starts: int = 30,
     seed: int = 42,
     tol: float = 1e-10,
     key: str = "key",
 ) -> dict:
-    """Train ``starts`` k-means models for each k; return the best per k.
+    """Train k-means models for each k; return the best per k.
+
+    All ``starts`` run on a weighted summary of the points. The best ones go on over all points
+    until no centre moves.
 
     ``points`` is ``(key, features array<double>)``. The result maps k to
     ``{"centres": array, "wcss": float, "empty": bool}``.
@@ -150,8 +163,13 @@ def kmeans_models(
         return {}
     dims = len(first["features"])
     packed = _packed(points, key, seed)
-    ks = [k for k in k_values for _ in range(starts)]
-    centres = _seed_centres(packed, ks, dims)
+    few, weights = _summary(points, packed, key, seed, dims)
+    ks, centres = [], []
+    for k in k_values:
+        rng = np.random.default_rng([seed, k])
+        tried = sorted((partition(few, k, rng, 1, weights) for _ in range(starts)), key=lambda found: found[0])
+        ks += [k] * len(tried[:FINALISTS])
+        centres += [found[2] for found in tried[:FINALISTS]]
     wcss, empty = [math.inf] * len(ks), [True] * len(ks)
     active = list(range(len(ks)))
     while active:
@@ -163,7 +181,7 @@ def kmeans_models(
         def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             total = np.zeros(shape)
             for _, x in _matrices(batches, dims):
-                d2 = _squared_distances(x, stacked)
+                d2 = squared_distances(x, stacked)
                 nearest = np.zeros_like(d2)
                 rows = np.arange(len(x))
                 for start, end in zip([0, *ends[:-1]], ends):
@@ -202,7 +220,7 @@ def assign_clusters(points: DataFrame, models: dict, key: str = "key") -> DataFr
         for pdf in batches:
             if len(pdf):
                 x = _features(pdf)
-                labels = np.stack([np.argmin(_squared_distances(x, c), axis=1) for c in centres], axis=1)
+                labels = np.stack([np.argmin(squared_distances(x, c), axis=1) for c in centres], axis=1)
                 yield pdf.assign(labels=labels.astype(str).tolist())
 
     schema = points.select(key, "features").schema.simpleString()[len("struct<") : -1]
@@ -451,7 +469,7 @@ def quality_label(s: Column) -> Column:
 def kmeans_sweep(
     points: DataFrame,
     max_k: int = 6,
-    starts: int = 10,
+    starts: int = 30,
     seed: int = 42,
     key: str = "key",
     min_rows: int = 10,
