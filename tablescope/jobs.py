@@ -490,6 +490,16 @@ def load_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return results_store.load_newest_run(read_table(spark, base_dir, RUNS))
 
 
+def run_metrics_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The headline figures of all saved runs, side by side."""
+    return results_store.run_metrics(read_table(spark, base_dir, RUNS))
+
+
+def run_results_sections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which sections of the saved runs can be read, and what they hold."""
+    return results_store.section_audit(read_table(spark, base_dir, RUNS))
+
+
 # ------------------------------------------------------------ uploads
 
 

@@ -31,6 +31,24 @@ def test_only_whole_texts_are_json(spark):
     assert dict(map(tuple, rows.select("payload", results_store.is_json(F.col("payload"))).collect())) == PAYLOADS
 
 
+def test_figures_and_sections_of_saved_runs(spark):
+    # payloads made up for the test, one of them cut off and one with a number as text
+    rows = [
+        ("r1", "b.csv", "eda", '{"shape": {"rows": 7, "columns": 2}, "duplicates": {"duplicate_rows": "3"}, "B": 1}'),
+        ("r1", "a.csv", "patterns", '{"clusters": {"best_k": 4}, "anomalies": {"anomaly_count": 2}'),
+        ("r1", "b.csv", "statistics", '{"ttest": {"p_value": 0.25}}'),
+        ("r1", "b.csv", "report", "Rows: 7"),
+        ("r2", "c.csv", "statistics", "[1]"),
+    ]
+    runs_saved = spark.createDataFrame([*rows, rows[0]], "run_id string, dataset string, section string, payload string")
+    found = {r["run_id"]: tuple(r)[1:] for r in results_store.run_metrics(runs_saved).collect()}
+    assert found == {"r1": ("a.csv", 7, 2, None, None, None, None, None, 0.25), "r2": ("c.csv", *[None] * 8)}
+    audit = {(r["run_id"], r["section"]): tuple(r)[2:] for r in results_store.section_audit(runs_saved).collect()}
+    assert audit["r1", "eda"] == (2, True, ["B", "duplicates", "shape"])
+    assert audit["r1", "patterns"] == audit["r1", "report"] == (1, False, None)
+    assert audit["r2", "statistics"] == (1, True, None)
+
+
 def test_combined_tests_compare_the_two_smallest_values_without_a_binary_column(spark):
     rows = [(float(i % 7) + (i % 3), "abc"[i % 3]) for i in range(60)]
     found = runs.test_run(spark.createDataFrame(rows, "price double, kind string")).collect()
