@@ -9,6 +9,9 @@ dimensions) and the summary travel to the driver.
 
 Silhouettes need the mean distance from each point to every cluster:
 
+* cells: nearby points of one cluster are summed up in a cell, each point is measured
+  against the cells, and what that gets wrong is corrected by points measured exactly;
+  two passes over the data, and exact while there are no more points than cells;
 * exact: points are cut into hash blocks of bounded size and each task
   compares one block with another inside numpy, emitting per-point cluster
   distance sums, never pairs;
@@ -32,6 +35,8 @@ from tablescope.session import materialise
 HASH_SPACE = 1 << 30
 #: Weighted points on which all starts of k-means run, at most; and the starts per k that go on.
 SUMMARY, FINALISTS = 2_000, 2
+#: Points around which silhouettes form cells, and further points whose exact silhouettes correct the estimate.
+LANDMARKS, PROBES = 2_000, 1_000
 
 
 def _hash_unit(key: str, seed: int, *extra) -> Column:
@@ -269,6 +274,140 @@ def _block_sums(n_labelings: int):
     return compute
 
 
+def _mean_distance(x: np.ndarray, centres: np.ndarray, scatter: np.ndarray) -> np.ndarray:
+    """Mean distance from each row of ``x`` to the points of each cell.
+
+    A cell is known by its mean and ``scatter``, the mean squared distance of its points from that
+    mean. The root's expansion to second order around the mean squared distance gives the result,
+    with the points taken to scatter alike in all directions. It is exact for a cell of one value.
+    """
+    apart = squared_distances(x, centres)
+    square = apart + scatter
+    variance = (4 * apart * scatter + 2 * scatter * scatter) / x.shape[1]
+    return np.sqrt(square) * (1 - variance / np.maximum(8 * square * square, 1e-300))
+
+
+def _silhouettes(sums: np.ndarray, own: np.ndarray, sizes: np.ndarray, bounds: Sequence[int]) -> np.ndarray:
+    """Silhouettes, points by labelings, from the distance sums of points to the clusters of all labelings.
+
+    ``own`` holds the column of each point's cluster per labeling, and ``bounds`` the first column of
+    each labeling. A labeling with one cluster has no silhouettes (NaN).
+    """
+    found, rows = np.full(own.shape, np.nan), np.arange(len(sums))
+    for j, (start, end) in enumerate(zip(bounds[:-1], bounds[1:])):
+        if end - start < 2 or not len(sums):
+            continue
+        mine = own[:, j]
+        a = sums[rows, mine] / np.maximum(sizes[mine] - 1, 1)
+        others = sums[:, start:end] / sizes[start:end]
+        others[rows, mine - start] = np.inf
+        b = others.min(axis=1)
+        larger = np.maximum(a, b)
+        found[:, j] = np.where((sizes[mine] > 1) & (larger > 0), (b - a) / np.where(larger > 0, larger, 1), 0.0)
+    return found
+
+
+def mean_silhouettes(labelled: DataFrame, n_labelings: int, key: str = "key", seed: int = 42) -> DataFrame:
+    """Mean silhouette of each labeling over all points: ``(labeling, silhouette)``.
+
+    ``labelled`` is ``(key, features, labels array<string>)`` with few clusters per labeling; it is
+    read four times, so write it first if it is costly. The time grows in line with the points.
+
+    The first pass measures every point against drawn points. This gives the exact silhouettes
+    of the drawn ones, and assigns every point to the cell of its nearest landmark. The second
+    estimates each point's silhouette from the cells. The mean of these estimates is corrected by
+    their mean error on the drawn points, landmarks and others weighed by how many points they stand for.
+    """
+    spark = labelled.sparkSession
+    clusters = sorted(
+        (r["labeling"], r["label"], r["n"])
+        for r in labelled.select(F.posexplode("labels").alias("labeling", "label"))
+        .groupBy("labeling", "label").agg(F.count(F.lit(1)).alias("n")).collect()
+    )
+    schema = "labeling int, silhouette double"
+    if not clusters:
+        return spark.createDataFrame([], schema)
+    column = {(j, label): i for i, (j, label, _) in enumerate(clusters)}
+    sizes = np.array([n for _, _, n in clusters], dtype=float)
+    bounds = [sum(c[0] < j for c in clusters) for j in range(n_labelings + 1)]
+    points = int(sizes[: bounds[1]].sum())
+
+    def columns(labels) -> np.ndarray:
+        return np.array([[column[j, label] for j, label in enumerate(row)] for row in labels]).reshape(-1, n_labelings)
+
+    drawn = labelled.orderBy(F.xxhash64(F.col(key), F.lit(seed)), key).limit(LANDMARKS + PROBES).collect()
+    x_drawn, own_drawn = np.array([r["features"] for r in drawn], dtype=float), columns(r["labels"] for r in drawn)
+    dims = x_drawn.shape[1]
+
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        exact, cells = np.zeros((len(x_drawn), len(sizes))), {}
+        for pdf in batches:
+            for part in np.array_split(np.arange(len(pdf)), len(pdf) // 2048 + 1):
+                if not len(part):
+                    continue
+                x, own = _features(pdf.iloc[part]), columns(pdf["labels"].iloc[part])
+                apart = squared_distances(x, x_drawn)
+                member = np.zeros((len(x), len(sizes)))
+                np.put_along_axis(member, own, 1.0, axis=1)
+                exact += np.sqrt(apart).T @ member
+                cell = np.column_stack([apart[:, :LANDMARKS].argmin(axis=1), own])
+                kinds, which = np.unique(cell, axis=0, return_inverse=True)
+                moments = np.zeros((len(kinds), dims + 2))
+                np.add.at(moments, which.reshape(-1), np.column_stack([np.ones(len(x)), x, (x * x).sum(axis=1)]))
+                for kind, moment in zip(map(tuple, kinds.tolist()), moments):
+                    cells[kind] = cells[kind] + moment if kind in cells else moment
+        # a drawn point's sums are marked by a kind of one number, a cell by its landmark and clusters
+        yield pd.DataFrame({"kind": [[i] for i in range(len(exact))], "part": list(exact)})
+        if cells:
+            yield pd.DataFrame({"kind": [list(kind) for kind in cells], "part": list(cells.values())})
+
+    gathered = (
+        labelled.select("features", "labels")
+        .mapInPandas(gather, "kind array<int>, part array<double>")
+        .select("kind", F.posexplode("part").alias("slot", "part"))
+        .groupBy("kind", "slot").agg(F.sum("part").alias("total"))
+        .groupBy("kind").agg(F.array_sort(F.collect_list(F.struct("slot", "total")))["total"].alias("totals"))
+        .collect()  # one row per drawn point and per cell
+    )
+    exact, cells = np.zeros((len(x_drawn), len(sizes))), []
+    for r in gathered:
+        if len(r["kind"]) == 1:
+            exact[r["kind"][0]] = r["totals"]
+        else:
+            cells.append((r["kind"][1:], r["totals"]))
+    moments = np.array([m for _, m in cells])
+    centres = moments[:, 1:-1] / moments[:, :1]
+    scatter = np.maximum(moments[:, -1] / moments[:, 0] - (centres * centres).sum(axis=1), 0.0)
+    scatter[moments[:, 0] == 1] = 0.0
+    weights = np.zeros((len(cells), len(sizes)))
+    np.put_along_axis(weights, np.array([kind for kind, _ in cells]), moments[:, :1], axis=1)
+
+    def estimates(x: np.ndarray, own: np.ndarray) -> np.ndarray:
+        return _silhouettes(_mean_distance(x, centres, scatter) @ weights, own, sizes, bounds)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(n_labelings)
+        for pdf in batches:
+            for part in np.array_split(np.arange(len(pdf)), len(pdf) // 1024 + 1):
+                if len(part):
+                    total += estimates(_features(pdf.iloc[part]), columns(pdf["labels"].iloc[part])).sum(axis=0)
+        yield pd.DataFrame({"labeling": np.arange(n_labelings), "part": total})
+
+    parts = np.array_split(np.arange(len(drawn)), len(drawn) // 1024 + 1)
+    error = _silhouettes(exact, own_drawn, sizes, bounds) - np.concatenate(
+        [estimates(x_drawn[part], own_drawn[part]) for part in parts]
+    )
+    correction = error[:LANDMARKS].sum(axis=0) / points
+    if len(drawn) > LANDMARKS:
+        correction += error[LANDMARKS:].mean(axis=0) * (points - LANDMARKS) / points
+    totals = labelled.select("features", "labels").mapInPandas(score, "labeling int, part double")
+    known = spark.createDataFrame([(j, float(c)) for j, c in enumerate(correction)], "labeling int, correction double")
+    return (
+        totals.groupBy("labeling").agg(F.sum("part").alias("total")).join(F.broadcast(known), "labeling")
+        .select("labeling", F.nanvl(F.col("total") / points + F.col("correction"), F.lit(None)).alias("silhouette"))
+    )
+
+
 def point_silhouettes(
     labelled: DataFrame, n_labelings: int, key: str = "key", block_size: int = 2000, min_blocks: int = 4
 ) -> DataFrame:
@@ -473,16 +612,15 @@ def kmeans_sweep(
     seed: int = 42,
     key: str = "key",
     min_rows: int = 10,
-    silhouette: str = "exact",
-    anchors: int = 5000,
+    silhouette: str = "cells",
 ) -> tuple[DataFrame, DataFrame | None]:
     """Sweep k = 2..min(max_k, n-1): ``(k, wcss, silhouette, is_best, quality)``.
 
     Also returns the labelled points ``(key, features, labels)`` (labels in k
     order) for the cluster label and size sections; ``None`` when the sweep
     does not run (fewer than 2 features or ``min_rows`` rows). Silhouettes
-    are exact (blocked all-pairs distance sums); only a caller who asks for
-    "anchor" gets estimates from ``anchors`` hash-chosen anchor points.
+    come from ``mean_silhouettes``, in time that grows in line with the points;
+    "exact" compares all pairs instead.
     """
     spark = points.sparkSession
     empty = spark.createDataFrame(
@@ -496,11 +634,9 @@ def kmeans_sweep(
     models = kmeans_models(points, ks, starts=starts, seed=seed, key=key)
     labelled = materialise(assign_clusters(points, models, key=key))
     if silhouette == "exact":
-        sil = point_silhouettes(labelled, len(ks), key=key)
+        per_k = point_silhouettes(labelled, len(ks), key=key).groupBy("labeling").agg(F.avg("s").alias("silhouette"))
     else:
-        rate = min(1.0, anchors / n)
-        sil = anchor_silhouettes(labelled, len(ks), F.lit(rate), key=key, seed=seed)
-    per_k = sil.groupBy("labeling").agg(F.avg("s").alias("silhouette"))
+        per_k = mean_silhouettes(labelled, len(ks), key=key, seed=seed)
     ks_df = spark.createDataFrame(
         [(i, k, float(models[k]["wcss"])) for i, k in enumerate(ks)],
         "labeling int, k int, wcss double",

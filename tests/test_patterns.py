@@ -64,6 +64,30 @@ def test_exact_and_anchor_silhouette_match_brute_force(spark):
         assert abs(anchor[k] - exact[k]) < 1e-9
 
 
+def test_silhouettes_from_cells(spark):
+    rng = np.random.default_rng(8)
+    for size, tolerance in ((300, 1e-7), (7000, 1e-4)):
+        # skewed measures, repeated points, one far-off point and a cluster of its own
+        x = np.round(rng.lognormal(size=(size, 3)), 2)
+        x[1::50], x[0] = x[2], 60.0
+        first, second = (x[:, 0] > 1).astype(int), np.digitize(x[:, 1], [0.7, 2.0])
+        second[0] = 3
+        rows = [(i, x[i].tolist(), [str(first[i]), str(second[i]), "0"]) for i in range(size)]
+        labelled = spark.createDataFrame(rows, "id bigint, features array<double>, labels array<string>")
+        found = {r["labeling"]: r["silhouette"] for r in clustering.mean_silhouettes(labelled, 3, key="id").collect()}
+        apart = np.sqrt(clustering.squared_distances(x, x))
+        for j, labels in enumerate((first, second)):
+            sizes = np.bincount(labels)
+            sums = apart @ np.eye(len(sizes))[labels]
+            a = sums[np.arange(size), labels] / np.maximum(sizes[labels] - 1, 1)
+            means = sums / sizes
+            means[np.arange(size), labels] = np.inf
+            b = means.min(axis=1)
+            exact = np.where(sizes[labels] > 1, (b - a) / np.maximum(a, b), 0.0).mean()
+            assert abs(found[j] - exact) < tolerance
+        assert found[2] is None  # a single cluster
+
+
 def test_impute_median_and_standardise(spark):
     df = spark.createDataFrame(
         [(1, 1.0, 5), (2, None, 5), (3, 3.0, 5), (4, float("nan"), 5), (5, 4.0, 5)],
