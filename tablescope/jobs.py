@@ -23,6 +23,7 @@ from tablescope.operators import (
     columns,
     correlation,
     describe,
+    drivers,
     duplicates,
     features,
     histogram,
@@ -303,6 +304,25 @@ def test_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs.test_run(kept, excluded)
 
 
+def target_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which order columns go with the binary outcome, among orders not flagged anomalous."""
+    return drivers.target_drivers(materialise(exclude_flagged_rows(spark, base_dir)))
+
+
+#: What can set an anomalous order apart, in order of preference between equals.
+ORDER_MEASURES = ("quantity", "unit_price", "discount", "order_value", "shipping_cost", "rating")
+
+
+def flagged_order_causes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each order flagged anomalous, the measure furthest from the normal orders."""
+    return drivers.flagged_causes(read_table(spark, base_dir, ORDERS), read_table(spark, base_dir, FLAGS), ORDER_MEASURES)
+
+
+def monthly_order_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each month's newly arrived orders against the month before, column by column."""
+    return drivers.monthly_drift(read_table(spark, base_dir, ORDERS), "ingest_ts", ORDER_MEASURES)
+
+
 # ------------------------------------------------------------ features and patterns
 
 
@@ -334,6 +354,12 @@ def cluster_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs.Patterns(crm, "customer_id").cluster_sizes()
 
 
+def cluster_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean of every feature in every customer cluster."""
+    crm = read_table(spark, base_dir, CUSTOMERS)
+    return runs.Patterns(crm, "customer_id", anomaly_scores=False).cluster_profile()
+
+
 def _membership_points(spark: SparkSession, base_dir: str) -> DataFrame:
     crm = read_table(spark, base_dir, CUSTOMERS)
     pts, _ = _customer_points(spark, base_dir)
@@ -677,6 +703,61 @@ SELECT s.* FROM shop_orders s
 WHERE s.order_id NOT IN (SELECT order_id FROM latest WHERE label = -1)
 """
 
+FLAGGED_ORDER_CAUSES_SQL = """
+WITH latest AS (
+  SELECT order_id, arg_max(label, (flagged_at, label = -1)) AS label
+  FROM anomaly_flags GROUP BY order_id
+), long AS (
+  SELECT s.order_id, coalesce(l.label, 1) = -1 AS flagged, m.place, m.name,
+         CASE WHEN NOT isnan(m.v) THEN m.v END AS v
+  FROM shop_orders s LEFT JOIN latest l USING (order_id), LATERAL (VALUES
+    (1, 'quantity', quantity::DOUBLE), (2, 'unit_price', unit_price), (3, 'discount', discount),
+    (4, 'order_value', order_value), (5, 'shipping_cost', shipping_cost), (6, 'rating', rating::DOUBLE)
+  ) m(place, name, v)
+), normal AS (
+  SELECT name, avg(v) AS mean, stddev_pop(v) AS std FROM long WHERE NOT flagged GROUP BY name HAVING stddev_pop(v) > 0
+), ranked AS (
+  SELECT order_id, name, v, (v - mean) / std AS z,
+         row_number() OVER (PARTITION BY order_id ORDER BY abs((v - mean) / std) DESC NULLS LAST, place, v DESC) AS r
+  FROM long LEFT JOIN normal USING (name) WHERE flagged
+)
+SELECT order_id, CASE WHEN z IS NOT NULL THEN name END AS "column", CASE WHEN z IS NOT NULL THEN v END AS value, z AS z_score
+FROM ranked WHERE r = 1
+"""
+
+MONTHLY_ORDER_DRIFT_SQL = """
+WITH cells AS (
+  SELECT date_trunc('month', ingest_ts)::DATE AS month, c.name, c.missing, c.v, c.t
+  FROM shop_orders, LATERAL (VALUES
+    ('order_id', order_id IS NULL, NULL::DOUBLE, NULL::VARCHAR), ('customer_id', customer_id IS NULL, NULL, NULL),
+    ('order_ts', order_ts IS NULL, NULL, NULL), ('ingest_ts', ingest_ts IS NULL, NULL, NULL),
+    ('channel', channel IS NULL, NULL, channel), ('region', region IS NULL, NULL, region),
+    ('category', category IS NULL, NULL, category), ('payment_method', payment_method IS NULL, NULL, payment_method),
+    ('returned', returned IS NULL, NULL, returned), ('coupon_code', coupon_code IS NULL, NULL, coupon_code),
+    ('notes', notes IS NULL, NULL, notes),
+    ('quantity', quantity IS NULL, quantity::DOUBLE, NULL), ('rating', rating IS NULL, rating::DOUBLE, NULL),
+    ('unit_price', unit_price IS NULL OR isnan(unit_price), CASE WHEN NOT isnan(unit_price) THEN unit_price END, NULL),
+    ('discount', discount IS NULL OR isnan(discount), CASE WHEN NOT isnan(discount) THEN discount END, NULL),
+    ('order_value', order_value IS NULL OR isnan(order_value), CASE WHEN NOT isnan(order_value) THEN order_value END, NULL),
+    ('shipping_cost', isnan(shipping_cost), CASE WHEN NOT isnan(shipping_cost) THEN shipping_cost END, NULL)
+  ) c(name, missing, v, t)
+), batches AS (
+  SELECT month, name, count(*) AS n, 100.0 * count(*) FILTER (missing) / count(*) AS missing_pct,
+         avg(v) AS mean, stddev_samp(v) AS std
+  FROM cells GROUP BY ALL
+), fresh AS (
+  SELECT name, month, count(*) AS fresh
+  FROM (SELECT name, t, min(month) AS month FROM cells WHERE t IS NOT NULL GROUP BY ALL) GROUP BY ALL
+)
+SELECT month, name AS "column", n AS "rows", missing_pct, mean, std,
+       (mean - lag(mean) OVER w) / nullif(lag(std) OVER w, 0) AS shift,
+       CASE WHEN lag(n) OVER w IS NOT NULL
+             AND name IN ('channel', 'region', 'category', 'payment_method', 'returned', 'coupon_code', 'notes')
+            THEN coalesce(fresh, 0) END AS new_values
+FROM batches LEFT JOIN fresh USING (month, name)
+WINDOW w AS (PARTITION BY name ORDER BY month)
+"""
+
 HISTOGRAM_10_SQL = """
 WITH long AS (
   UNPIVOT (SELECT CAST(customer_id AS DOUBLE) AS customer_id,
@@ -711,5 +792,7 @@ REFERENCE_SQL = {
     "duplicate_rows": DUPLICATE_ROWS_SQL,
     "contingency": CONTINGENCY_SQL,
     "exclude_flagged_rows": EXCLUDE_FLAGGED_ROWS_SQL,
+    "flagged_order_causes": FLAGGED_ORDER_CAUSES_SQL,
     "histogram_10": HISTOGRAM_10_SQL,
+    "monthly_order_drift": MONTHLY_ORDER_DRIFT_SQL,
 }

@@ -244,6 +244,28 @@ class Patterns:
             (F.col("size") <= 2).alias("singleton"),
         ).orderBy("cluster")
 
+    def cluster_profile(self) -> DataFrame:
+        """``(cluster, feature, size, mean, mean_standardised)``: what separates the clusters of the chosen k.
+
+        ``mean`` is in the feature's own unit, with medians for missing values.
+        """
+        if self.best() is None:
+            return self.source.sparkSession.createDataFrame(
+                [], "cluster int, feature string, size bigint, mean double, mean_standardised double"
+            )
+        names = numeric_columns(self.source)
+        # the key is a feature too, so the copy that joins gets a name of its own
+        keyed = self.source.select(F.col(self.key).alias("_key"), *names)
+        imputed, kept = features.impute_median(keyed, "_key", names)
+        labels = self.cluster_labels().select(F.col(self.key).alias("_key"), "cluster")
+        long = imputed.join(labels, "_key").unpivot(["cluster"], kept, "feature", "value")
+        whole = long.groupBy("feature").agg(F.avg("value").alias("_mean"), F.stddev_pop("value").alias("_std"))
+        groups = long.groupBy("cluster", "feature").agg(F.count(F.lit(1)).alias("size"), F.avg("value").alias("mean"))
+        apart = F.try_divide(F.col("mean") - F.col("_mean"), F.col("_std"))
+        return groups.join(whole, "feature").select(
+            "cluster", "feature", "size", "mean", F.coalesce(apart, F.lit(0.0)).alias("mean_standardised")
+        )
+
     def row_labels(self) -> DataFrame:
         """``(key, cluster, anomaly_score, anomaly_label)`` of every row; NULL where a section did not run."""
         scores = (
