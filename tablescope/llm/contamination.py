@@ -6,10 +6,11 @@ document holds as many words as the item it is compared with. The steps are:
 1. Runs that occur in some item are marked in the documents. A window can only be similar to
    an item if four fifths of its runs are marked, and of overlapping windows one that begins
    with a marked run is at least as similar; so only such windows go on.
-2. Each window and item gets a 64-bit SimHash of its runs. Cut into 8 blocks, two fingerprints
-   within 23 bits of each other have a block with at most 2 wrong bits. Items are listed under
-   every block value within 2 bits of theirs, so that an equality join on blocks finds all
-   pairs within the radius.
+2. Each window and item gets a 64-bit SimHash of its runs. Cut into 4 blocks, two fingerprints
+   within 15 bits of each other have a block with at most 3 wrong bits. Items are listed under
+   every block value within 3 bits of theirs, so that an equality join on blocks finds all
+   pairs within that radius, and one in 25 of unrelated pairs. Pairs that meet go on up to 23
+   wrong bits; so at least 99.6 % of the pairs just at the similarity are found, and more above it.
 3. The pairs are verified on the runs themselves: the sum of the smaller weights over the sum
    of the larger, where a run weighs as much as it occurs.
 
@@ -31,8 +32,9 @@ from tablescope.sources.tables import read_table
 
 RUN = 5
 SIMILARITY = 0.8
-BLOCKS, BLOCK_BITS, BLOCK_ERRORS = 8, 8, 2
-RADIUS = BLOCKS * (BLOCK_ERRORS + 1) - 1
+BLOCKS, BLOCK_BITS, BLOCK_ERRORS = 4, 16, 3
+#: Pairs that meet in a block are verified if their fingerprints differ in at most so many bits.
+DISTANCE = 23
 
 
 def runs(tokens: Column) -> Column:
@@ -121,7 +123,7 @@ def _similar_windows(windows: DataFrame, items: DataFrame) -> DataFrame:
         different.select("window_key", "length", "mark", F.explode(blocks(F.col("mark"))).alias("at"))
         .select("window_key", "length", "mark", "at.block", "at.value")
         .join(small_side(materialise(listed)), ["length", "block", "value"])
-        .where(F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark"))) <= RADIUS)
+        .where(F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark"))) <= DISTANCE)
         .select("window_key", "item_id")
         .distinct()
     )

@@ -38,7 +38,7 @@ from tablescope.session import materialise
 
 VALUES, CHUNK = 60, 4
 DISTANCE = 2 * (VALUES // CHUNK) - 1
-#: Members of one entry that are compared by signature; a larger entry is one cluster unseen.
+#: Members of one entry that are compared by signature; a larger entry is one cluster unseen, in all its parts.
 ENTRY_ROWS = 4_096
 #: Runs in a block of a cluster, about.
 BLOCK_RUNS = 500_000
@@ -146,11 +146,13 @@ def spanning_links(n: int, linked) -> list[tuple[int, int]]:
 
 def _near_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between classes that meet in an entry and whose signatures are within the distance."""
+    last = None
     for batch in sorted_groups(batches, "entry", ENTRY_ROWS):
         entries, classes, signatures = batch.column("entry").to_numpy(), batch.column("class").to_numpy(), _signatures(batch)
         bounds = groups(entries)
         sizes = np.diff(bounds)
-        pairs = [np.empty((0, 2), np.int64)]
+        continued, last = entries[0] == last, entries[-1]  # a further part of a larger entry
+        pairs = [np.array([(0, j) for j in range(1, sizes[0] if continued else 0)], np.int64).reshape(-1, 2)]
         for step in range(1, 8):  # small entries, all at once
             i = np.flatnonzero((entries[step:] == entries[:-step]) & (np.repeat(sizes, sizes) <= 8)[step:])
             for some in np.array_split(i, len(i) // 100_000 + 1):

@@ -42,7 +42,7 @@ BITS, CHUNKS = 64, 4
 CHUNK_BITS = BITS // CHUNKS
 #: Codes that meet are near if they differ in at most so many bits; unrelated ones differ in about 32.
 DISTANCE = 14
-#: Codes of one entry that are compared with each other; a larger entry is taken as one cluster.
+#: Codes of one entry that are compared with each other; a larger entry is taken as one cluster, in all its parts.
 ENTRY_CODES = 4_096
 #: Vectors in a block of a cluster, about.
 BLOCK_VECTORS = 1_024
@@ -94,11 +94,13 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _near_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between codes that meet in an entry and are within the distance."""
+    last = None
     for batch in sorted_groups(batches, "entry", ENTRY_CODES):
         entries, nodes, code = (batch.column(c).to_numpy() for c in ("entry", "node", "code"))
         bounds = groups(entries)
         sizes = np.diff(bounds)
-        pairs = [np.empty((0, 2), np.int64)]
+        continued, last = entries[0] == last, entries[-1]  # a further part of a larger entry
+        pairs = [nodes[[(0, j) for j in range(1, sizes[0])]] if continued and sizes[0] > 1 else np.empty((0, 2), np.int64)]
         for lo, n in zip(bounds[:-1][sizes > 1], sizes[sizes > 1], strict=True):
             own = code[lo : lo + n]
             if n > ENTRY_CODES:

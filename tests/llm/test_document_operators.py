@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +82,29 @@ def test_near_copies_equal_brute_force(spark):
     assert [found[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_a_large_entry_is_one_cluster_in_all_its_parts():
+    values = np.random.default_rng(4)
+    n = 6_006
+    members = pa.array(np.arange(n))
+    entry = pa.array(np.full(n, 7))
+    code = pa.array(values.integers(-(2**62), 2**62, n))
+    signature = pa.array([row.tobytes() for row in values.integers(0, 2**16, (n, near_copies.VALUES)).astype(np.uint16)])
+    cases = [
+        (near_copies._near_signatures, ["entry", "class", "signature"], [entry, members, signature]),
+        (near_vectors._near_codes, ["entry", "node", "code"], [entry, members, code]),
+    ]
+    for find, names, columns in cases:
+        whole = pa.RecordBatch.from_arrays(columns, names)
+        # the parts: far above the limit, below it, and a few rows
+        parts = iter([whole.slice(0, 5_000), whole.slice(5_000, 1_000), whole.slice(6_000)])
+        reached = {0}
+        for batch in find(parts):
+            for a, b in zip(*(c.to_pylist() for c in batch.columns)):
+                assert a in reached  # smaller members come first
+                reached.add(b)
+        assert len(reached) == n
+
+
 def test_benchmark_items_are_found_whole_and_edited(spark):
     items = [invented(100 + i, 60) for i in range(5)]
     edited = items[1].split()
