@@ -1,17 +1,19 @@
 """Score texts by a probabilistic suffix tree learned from the corpus.
 
-The tree predicts the next byte of a lower-case text from the longest stored context before it.
-Its contexts have up to four bytes. A context is a candidate if it makes up a set share of the
-corpus, which bounds the tree whatever the size of the corpus, and it is stored if what follows it
-diverges clearly from what follows its shorter suffix. What a context predicts is smoothed by the
-prediction of that suffix. As an automaton the tree reads many stretches of text at once.
+The tree predicts the next word from the longest stored run of words before it. A run of one or two
+words is a candidate if it occurs a few times in the corpus, so the tree grows with the corpus. It
+is stored if what follows it diverges from what follows its shorter suffix: its prediction, each
+occurrence judged by the others, must fit the corpus clearly better. What a context predicts is
+smoothed by its suffix's prediction, with as much weight as the context has different followers.
 
-Known words are states of their own below the tree: a word's probability is its share of all words
-in the corpus, smoothed by the probability that the tree gives to its letters. So new words get a
-fair chance, and frequent ones are not spelled out.
+The tree is a table of weights, one for each stored run of words. The score of a text is the sum of
+the weights of all runs in it, so scoring is a join and no tree is held in memory. The weights of the
+most frequent runs are looked up in a table of bounded size instead.
 
-A plain word-frequency score with add-one smoothing stands beside it. The most frequent words are
-looked up in a table of bounded size; the occurrences of all others are joined with their counts.
+The last suffix is the empty one, whose predictions are word frequencies. New words are spelled: a
+second tree with contexts of up to four bytes, bounded in size, gives the chances of their letters.
+
+A plain word-frequency score with add-one smoothing stands beside it.
 
 A text ends with an end symbol, which is also what precedes each text, and counts as a word.
 
@@ -22,27 +24,34 @@ symbols are equally likely; repeated rows count each on their own; further colum
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.llm.common import documents, fold, per_text, small_side
-from tablescope.llm.tokens import groups, read_words, slices
+from tablescope.llm.tokens import Words, groups, read_words, slices
 from tablescope.session import materialise
 
-#: Longest context, least share of all positions that a candidate precedes, least divergence in nats.
+#: Longest context in bytes, least share of all positions that a candidate precedes, least divergence in nats.
 CONTEXT, LEAST_SHARE, DIVERGENCE = 4, 1e-4, 12.0
 #: Weight of the shorter suffix in a context's prediction, in occurrences.
 SMOOTHING = 2.0
-#: Words that are looked up without a join, at most.
-FREQUENT_WORDS = 1 << 18
+#: Longest context in words, least occurrences of a candidate, least gain in nats of a stored one.
+WORDS_BEFORE, LEAST_COUNT, LEAST_GAIN = 2, 5, 3.0
+#: Runs of words that are looked up without a join, at most.
+FREQUENT_RUNS = 1 << 18
+#: Places of the filter that spares most lookups of unknown runs; when it fills up, more are made.
+FILTER_BITS = 26
 
 END, SYMBOLS, SHIFT = 256, 257, 9
 #: Stands for the end symbol among the hashes of words.
-END_WORD = 0
+END_WORD = 0x51ED270B9F3A6C4D
+#: By how many bits the hash of a run is turned when a word is added.
+TURN = 21
 #: Different counts that a task keeps before it passes them on.
 KEPT = 1 << 21
 
@@ -205,61 +214,183 @@ def log_chances(tree: Tree, row: np.ndarray) -> np.ndarray:
     return found.T.ravel()[: len(row)]
 
 
-class Words(NamedTuple):
-    """The most frequent words' hashes, sorted, and their occurrences."""
+def word_row(words: Words, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of ``n`` texts in one row, with an end before and after each text.
+
+    Returns the row, the text of each word, and its place after the text's first end.
+    """
+    starts = words.of_text + 2 * np.arange(n + 1)
+    text = np.repeat(np.arange(n), np.diff(starts))
+    place = np.arange(starts[-1]) - starts[text]
+    row = np.full(starts[-1], END_WORD, np.uint64)
+    row[(place > 0) & (place < np.diff(starts)[text] - 1)] = words.hashes
+    return row, text, place
+
+
+def _longer(runs: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """The runs that end at each place of ``row``, from those one word shorter."""
+    before = np.r_[np.zeros(1, np.uint64), runs[:-1]]
+    return (before << np.uint64(TURN) | before >> np.uint64(64 - TURN)) ^ row
+
+
+def _with_word(run: Column, word: Column) -> Column:
+    """The same for columns; without a run, a word is a run of its own."""
+    return F.shiftleft(run, TURN).bitwiseOR(F.shiftrightunsigned(run, 64 - TURN)).bitwiseXOR(word)
 
-    keys: np.ndarray
-    counts: np.ndarray
 
+def _filter(runs: DataFrame) -> np.ndarray:
+    """One bit for each place that a hash of column ``run`` falls on; of the same size whatever ``runs`` holds."""
+    place = F.col("run").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    parts = runs.groupBy(F.shiftright(place, 15).alias("part")).agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << 15) - 1))).alias("bits"))
+    bits = np.zeros((1 << FILTER_BITS - 15, 1 << 12), np.uint8)
+    for row in parts.toLocalIterator():
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
 
-def _frequent(words: DataFrame) -> tuple[Words, float]:
-    """As many of the most frequent words as fit the bound, and the count from which on all are in."""
-    sizes = words.groupBy(F.floor(F.log2("n") * 8).alias("size")).agg(F.count("*").alias("words")).orderBy(F.desc("size")).collect()
-    held, least = 0, float("inf")
-    for size in sizes:
-        held += size["words"]
-        if held > FREQUENT_WORDS:
+
+def _passes(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    place = (runs & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def followers(texts: DataFrame, contexts: DataFrame, length: int) -> DataFrame:
+    """Words that follow a context of ``length`` words more than once: ``context``, ``word``, ``n``.
+
+    Few other contexts than those in column ``run`` of ``contexts`` are counted.
+    """
+    bits = _filter(contexts)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[tuple[np.ndarray, ...]] = []
+
+        def passed() -> pa.RecordBatch:
+            context, word, run = map(np.concatenate, zip(*kept, strict=True))
+            kept.clear()
+            _, first, n = np.unique(run, return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(context[first].view(np.int64)), pa.array(word[first].view(np.int64)), pa.array(n)], ["context", "word", "n"])
+
+        for batch in batches:
+            for _, part in slices(batch.column("text")):
+                row, _, place = word_row(read_words(part), len(part))
+                runs = row
+                for _ in range(length - 1):
+                    runs = _longer(runs, row)
+                at = np.flatnonzero(place >= length)
+                at = at[_passes(bits, runs[at - 1])]
+                kept.append((runs[at - 1], row[at], _longer(runs, row)[at]))
+                if sum(len(k[0]) for k in kept) > KEPT // 2:
+                    yield passed()
+        if kept:
+            yield passed()
+
+    found = texts.select("text").mapInArrow(count, "context long, word long, n long")
+    return materialise(found.groupBy("context", "word").agg(F.sum("n").alias("n")).where("n > 1"))
+
+
+def run_weights(texts: DataFrame, words: DataFrame, total: int, different: int) -> tuple[DataFrame, DataFrame]:
+    """Weights of all words (``key``, ``n``) of the corpus, and of the longer runs that the tree stores.
+
+    Both have ``run``, ``n`` (occurrences), ``known`` (1 for a word), ``base`` and ``score``. A run's score is
+    what its last word gains after the others, and what any word loses for standing after the run.
+    """
+    weight = lambda run, n, score, known=0, base=0.0: (F.col(run).alias("run"), F.col(n).alias("n"), F.lit(known).alias("known"), F.lit(base).alias("base"), score.alias("score"))
+    single = [words.select(*weight("key", "n", F.log10("n"), 1, F.log10(F.col("n") + 1.0)))]
+    longer = []
+    # every run with its occurrences, the run without its first word, and the chance of its last word
+    runs = words.select(F.col("key").alias("run"), "n", F.lit(0).cast("long").alias("suffix"), (F.col("n") / (total + different + 1)).alias("chance"))
+    for length in range(1, WORDS_BEFORE + 1):
+        contexts = runs.where(F.col("n") >= LEAST_COUNT)
+        after = followers(texts, contexts, length)
+        after = after.join(contexts.select(F.col("run").alias("context"), F.col("n").alias("of_context"), F.col("suffix").alias("of_suffix")), "context")
+        after = after.withColumn("suffix", _with_word(F.col("of_suffix"), F.col("word")))
+        after = materialise(after.join(runs.select(F.col("run").alias("suffix"), F.col("chance").alias("before")), "suffix"))
+        # a word that follows once is no evidence for itself, but for further new followers
+        once = F.first("of_context") - F.sum("n")
+        spread = after.groupBy("context").agg(F.first("of_context").alias("of_context"), once.alias("once"), (once + F.count("*")).alias("types"), (F.first("of_context") + F.count("*")).alias("all"))
+        spread = materialise(spread)
+        others = F.when(F.col("n") > 2, F.col("n") - 1).otherwise(0) / F.col("before")
+        gain = F.sum(F.col("n") * F.log((others + F.col("types")) / (F.col("all") - 1)))
+        gain += F.first("once") * F.log(F.greatest(F.first("types") - 1, F.lit(0.5)) / (F.first("all") - 1))
+        stored = after.join(spread.drop("of_context"), "context").groupBy("context").agg(gain.alias("gain")).where(F.col("gain") >= LEAST_GAIN)
+        stored = materialise(spread.join(stored.select("context"), "context"))
+        share = F.coalesce((F.col("n") + F.col("types") * F.col("before")) / F.col("all"), "before")
+        told = after.join(stored.select("context", "types", "all"), "context", "left")
+        told = materialise(told.select(_with_word(F.col("context"), F.col("word")).alias("run"), "n", "suffix", share.alias("chance"), (F.col("n") / (F.col("types") * F.col("before"))).alias("more")))
+        (single if length == 1 else longer).append(stored.select(*weight("context", "of_context", F.log10(F.col("types") / F.col("all")))))
+        longer.append(told.where("more is not null").select(*weight("run", "n", F.log10(F.col("more") + 1))))
+        runs = told.drop("more")
+    summed = lambda parts: materialise(reduce(DataFrame.unionAll, parts).groupBy("run").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("known", "base", "score"))))
+    return summed(single), summed(longer)
+
+
+class Weights(NamedTuple):
+    """The weights of the most frequent runs, sorted by their hashes."""
+
+    runs: np.ndarray
+    known: np.ndarray
+    base: np.ndarray
+    score: np.ndarray
+
+
+def _frequent(weights: DataFrame) -> tuple[Weights, DataFrame]:
+    """As many of the most frequent runs as fit the bound, and the rest."""
+    size = F.floor(F.log2("n") * 8)
+    held, least = 0, 1 << 20
+    for row in weights.groupBy(size.alias("size")).agg(F.count("*").alias("runs")).orderBy(F.desc("size")).collect():
+        held += row["runs"]
+        if held > FREQUENT_RUNS:
             break
-        least = size["size"]
-    rows = words.where(F.floor(F.log2("n") * 8) >= least).select("key", "n").toArrow() if least < float("inf") else None
-    if rows is None:
-        return Words(np.empty(0, np.int64), np.empty(0, np.int64)), least
-    keys, counts = (c.to_numpy() for c in rows.columns)
-    order = np.argsort(keys)
-    return Words(keys[order], counts[order]), least
+        least = row["size"]
+    rows = weights.where(size >= least).select("run", "known", "base", "score").toArrow()
+    columns = [c.to_numpy() for c in rows.columns]
+    order = np.argsort(columns[0].view(np.uint64))
+    return Weights(columns[0].view(np.uint64)[order], *(c[order] for c in columns[1:])), weights.where(size < least)
 
 
-def _read(tree: Tree, frequent: Words, total: int, different: int):
+def _read(tree: Tree, frequent: Weights, bits: np.ndarray, total: int, different: int):
     def read(texts: pa.Array) -> list[pa.Array]:
         columns: list[list[np.ndarray]] = [[np.empty(0)] for _ in range(4)]
-        rest, spellings, held = [np.empty(0, np.int64)], [np.empty(0)], [np.zeros(1, np.int64)]
+        rest, spellings, held = [np.empty(0, np.int64)], [np.empty(0, np.float32)], [np.zeros(1, np.int64)]
         for _, part in slices(texts):
             n = len(part)
-            row, starts = symbols(part)
-            running = np.r_[0, np.cumsum(log_chances(tree, row), dtype=float)]
+            letters, starts = symbols(part)
+            running = np.r_[0, np.cumsum(log_chances(tree, letters), dtype=float)]
             words = read_words(part)
-            text = np.repeat(np.arange(n), np.diff(words.of_text))
-            # a word is spelled by its letters and what ends it
-            spelled = running[words.ends + text + 1] - running[words.begins + text]
-            spelled = np.r_[spelled, running[starts[1:]] - running[starts[1:] - 1]] + np.log10(different + 1)
-            text = np.r_[text, np.arange(n)]
-            keys = np.r_[words.hashes.view(np.int64), np.full(n, END_WORD)]
-            counts = np.zeros(len(keys), np.int64)
-            if len(frequent.keys):
-                at = np.minimum(np.searchsorted(frequent.keys, keys), len(frequent.keys) - 1)
-                counts = np.where(frequent.keys[at] == keys, frequent.counts[at], 0)
-            # very long words have chances below the smallest number, so sums are formed for known words only
-            score = np.where(counts > 0, np.log10(np.maximum(counts, 1) + 10**spelled), spelled) - np.log10(total + different + 1)
-            base = np.log10((counts + 1) / (total + different + 1))
-            for column, weights in zip(columns, (None, counts > 0, base, score), strict=True):
-                column.append(np.bincount(text, weights, n))
-            other = np.flatnonzero(counts == 0)
-            other = other[np.argsort(text[other], kind="stable")]
-            rest.append(keys[other])
-            spellings.append(spelled[other])
-            held.append(np.bincount(text[other], minlength=n))
+            row, text, place = word_row(words, n)
+            of_word = np.repeat(np.arange(n), np.diff(words.of_text))
+            # a new word is spelled by its letters and what ends it
+            spelled = np.zeros(len(row))
+            last = np.r_[text[1:] != text[:-1], True]
+            spelled[(place > 0) & ~last] = running[words.ends + of_word + 1] - running[words.begins + of_word]
+            spelled[last] = running[starts[1:]] - running[starts[1:] - 1]
+            token = place > 0
+            keys, texts_of, new = [row[token]], [text[token]], [(spelled[token] + np.log10(different + 1)).astype(np.float32)]
+            runs = row
+            for length in range(1, WORDS_BEFORE + 1):
+                runs = _longer(runs, row)
+                at = np.flatnonzero(place >= length)
+                at = at[_passes(bits, runs[at])]
+                keys.append(runs[at])
+                texts_of.append(text[at])
+                new.append(np.zeros(len(at), np.float32))
+            key, of, chance = map(np.concatenate, (keys, texts_of, new))
+            found, at = np.zeros(len(key), bool), np.zeros(len(key), np.int64)
+            if len(frequent.runs):
+                at = np.minimum(np.searchsorted(frequent.runs, key), len(frequent.runs) - 1)
+                found = frequent.runs[at] == key
+            tokens = np.bincount(text[token], minlength=n)
+            all_words = tokens * np.log10(total + different + 1)
+            known, base, score = (np.bincount(of[found], c[at[found]], n) for c in frequent[1:])
+            score += np.bincount(of[~found], chance[~found], n)
+            for column, value in zip(columns, (tokens, known, base - all_words, score - all_words), strict=True):
+                column.append(value)
+            other = np.flatnonzero(~found)
+            other = other[np.argsort(of[other], kind="stable")]
+            rest.append(key[other].view(np.int64))
+            spellings.append(chance[other])
+            held.append(np.bincount(of[other], minlength=n))
         n_tokens, n_known, base, score = map(np.concatenate, columns)
-        other = pa.StructArray.from_arrays([pa.array(np.concatenate(rest)), pa.array(np.concatenate(spellings).astype(np.float32))], ["key", "spelled"])
+        other = pa.StructArray.from_arrays([pa.array(np.concatenate(rest)), pa.array(np.concatenate(spellings))], ["run", "spelled"])
         others = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(held)).astype(np.int32)), other)
         return [pa.array(n_tokens.astype(np.int64)), pa.array(n_known.astype(np.int64)), pa.array(base), pa.array(score), others]
 
@@ -273,26 +404,21 @@ def language_model_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     ``base_score`` and ``score``: log10 probabilities of the whole text by word frequencies and by the tree.
     """
     counts = corpus_counts(training)
-    words = counts.where("word")
+    words = counts.where("word").select("key", "n")
     total, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent, least = _frequent(words)
+    single, longer = run_weights(training, words, total, different)
+    frequent, rare = _frequent(single.unionAll(longer))
     others = [c for c in docs.columns if c != "text"]
     rows = docs.select(F.struct(*others).alias("document"), "text")
-    columns = "n_tokens long, n_known long, base_score double, score double, others array<struct<key:long,spelled:float>>"
-    read = per_text(rows, _read(grow(_candidates(counts)), frequent, total, different), columns)
+    columns = "n_tokens long, n_known long, base_score double, score double, others array<struct<run:long,spelled:float>>"
+    read = per_text(rows, _read(grow(_candidates(counts)), frequent, _filter(longer), total, different), columns)
     read = materialise(read.withColumn("row", F.monotonically_increasing_id()))
-    rare = words.where(F.floor(F.log2("n") * 8) < least).select("key", "n")
-    spelled = F.col("spelled").cast("double")
     found = (
         read.select("row", F.explode("others").alias("other"))
-        .select("row", "other.key", "other.spelled")
-        .join(rare, "key")
+        .select("row", "other.run", "other.spelled")
+        .join(rare.drop("n"), "run")
         .groupBy("row")
-        .agg(
-            F.count("*").alias("more_known"),
-            F.sum(F.log10(F.col("n") + 1.0)).alias("more_base"),
-            F.sum(F.log10(F.col("n") + F.pow(F.lit(10.0), spelled)) - spelled).alias("more"),
-        )
+        .agg(F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum(F.col("score") - F.col("spelled")).alias("more"))
     )
     plus = lambda column, more: (F.col(column) + F.coalesce(more, F.lit(0))).alias(column)
     return read.join(found, "row", "left").select(
