@@ -1,8 +1,8 @@
 """Score texts by a probabilistic suffix tree learned from the corpus.
 
 The tree predicts the next word from the longest stored run of words before it. A run of one or two
-words is a candidate if it occurs a few times in the corpus, so the tree grows with the corpus. It
-is stored if what follows it diverges from what follows its shorter suffix: its prediction, each
+words is a candidate if it occurs a few times in the corpus and its shorter suffix is stored, so the
+tree grows with the corpus. It is stored if what follows it diverges from what follows its shorter suffix: its prediction, each
 occurrence judged by the others, must fit the corpus clearly better. What a context predicts is
 smoothed by its suffix's prediction, with as much weight as the context has different followers.
 
@@ -29,7 +29,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablescope.llm.common import documents, fold, per_text, small_side
@@ -253,21 +253,47 @@ def _passes(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
     return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def followers(texts: DataFrame, contexts: DataFrame, length: int) -> DataFrame:
-    """Words that follow a context of ``length`` words more than once: ``context``, ``word``, ``n``.
+def _packed(*numbers: np.ndarray) -> pa.Array:
+    return pa.array([n.tobytes() for n in numbers], pa.binary())
 
-    Few other contexts than those in column ``run`` of ``contexts`` are counted.
+
+def _repeated(parts: pa.Table) -> pa.Table:
+    """Add up the counts of one share of all runs, and leave out those that occur once."""
+    shorter, each, context, n = (np.frombuffer(b"".join(c.to_pylist()), t) for c, t in zip(parts.columns[1:], (np.uint64, np.int32, np.uint64, np.int32), strict=True))
+    shorter = np.repeat(shorter, each)
+    order = np.lexsort((shorter, context))
+    shorter, context = shorter[order], context[order]
+    first = np.flatnonzero(np.r_[True, (shorter[1:] != shorter[:-1]) | (context[1:] != context[:-1])])
+    n = np.add.reduceat(n[order], first, dtype=np.int64)
+    first, n = first[n > 1], n[n > 1]
+    return pa.table({"context": context[first].view(np.int64), "shorter": shorter[first].view(np.int64), "n": n})
+
+
+def followers(texts: DataFrame, contexts: DataFrame, length: int, shares: int) -> DataFrame:
+    """Runs of a context of ``length`` words and one more that occur more than once.
+
+    ``context``, ``shorter`` (the run without its first word) and ``n``. Few other contexts than those in
+    column ``run`` of ``contexts`` are counted. Runs travel packed, in so many ``shares`` of equal size.
     """
     bits = _filter(contexts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[tuple[np.ndarray, ...]] = []
+        kept: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def passed() -> pa.RecordBatch:
-            context, word, run = map(np.concatenate, zip(*kept, strict=True))
+        def passed() -> Iterator[pa.RecordBatch]:
+            context, shorter = map(np.concatenate, zip(*kept, strict=True))
             kept.clear()
-            _, first, n = np.unique(run, return_index=True, return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(context[first].view(np.int64)), pa.array(word[first].view(np.int64)), pa.array(n)], ["context", "word", "n"])
+            share = (context * np.uint64(3) + shorter) % np.uint64(shares)
+            order = np.lexsort((context, shorter, share))
+            context, shorter, share = context[order], shorter[order], share[order]
+            first = np.flatnonzero(np.r_[True, (shorter[1:] != shorter[:-1]) | (context[1:] != context[:-1])][: len(order)])
+            n = np.diff(np.r_[first, len(order)]).astype(np.int32)
+            context, shorter, share = context[first], shorter[first], share[first]
+            bounds = groups(share)
+            for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
+                same = groups(shorter[begin:end])
+                columns = shorter[begin:end][same[:-1]], np.diff(same).astype(np.int32), context[begin:end], n[begin:end]
+                yield pa.RecordBatch.from_arrays([pa.array([int(share[begin])]), *map(_packed, columns)], ["share", "shorter", "each", "context", "n"])
 
         for batch in batches:
             for _, part in slices(batch.column("text")):
@@ -277,14 +303,14 @@ def followers(texts: DataFrame, contexts: DataFrame, length: int) -> DataFrame:
                     runs = _longer(runs, row)
                 at = np.flatnonzero(place >= length)
                 at = at[_passes(bits, runs[at - 1])]
-                kept.append((runs[at - 1], row[at], _longer(runs, row)[at]))
-                if sum(len(k[0]) for k in kept) > KEPT // 2:
-                    yield passed()
+                kept.append((runs[at - 1], runs[at]))
+                if sum(len(k[0]) for k in kept) > KEPT:
+                    yield from passed()
         if kept:
-            yield passed()
+            yield from passed()
 
-    found = texts.select("text").mapInArrow(count, "context long, word long, n long")
-    return materialise(found.groupBy("context", "word").agg(F.sum("n").alias("n")).where("n > 1"))
+    found = texts.select("text").mapInArrow(count, "share long, shorter binary, each binary, context binary, n binary")
+    return found.groupBy("share").applyInArrow(_repeated, "context long, shorter long, n long")
 
 
 def run_weights(texts: DataFrame, words: DataFrame, total: int, different: int) -> tuple[DataFrame, DataFrame]:
@@ -293,32 +319,40 @@ def run_weights(texts: DataFrame, words: DataFrame, total: int, different: int)
     Both have ``run``, ``n`` (occurrences), ``known`` (1 for a word), ``base`` and ``score``. A run's score is
     what its last word gains after the others, and what any word loses for standing after the run.
     """
-    weight = lambda run, n, score, known=0, base=0.0: (F.col(run).alias("run"), F.col(n).alias("n"), F.lit(known).alias("known"), F.lit(base).alias("base"), score.alias("score"))
+    weight = lambda run, n, score, known=0, base=None: (F.col(run).alias("run"), F.col(n).alias("n"), F.lit(known).alias("known"), (F.lit(0.0) if base is None else base).alias("base"), score.alias("score"))
     single = [words.select(*weight("key", "n", F.log10("n"), 1, F.log10(F.col("n") + 1.0)))]
     longer = []
-    # every run with its occurrences, the run without its first word, and the chance of its last word
-    runs = words.select(F.col("key").alias("run"), "n", F.lit(0).cast("long").alias("suffix"), (F.col("n") / (total + different + 1)).alias("chance"))
+    # runs with the chance of their last word, and possible contexts with the same run less its first word
+    runs = words.select(F.col("key").alias("shorter"), (F.col("n") / (total + different + 1)).alias("before"))
+    contexts = words.where(F.col("n") >= LEAST_COUNT).select(F.col("key").alias("run"), "n", F.lit(0).cast("long").alias("suffix"))
+    of_context, n, types, every = map(F.col, ("of_context", "n", "types", "every"))
     for length in range(1, WORDS_BEFORE + 1):
-        contexts = runs.where(F.col("n") >= LEAST_COUNT)
-        after = followers(texts, contexts, length)
-        after = after.join(contexts.select(F.col("run").alias("context"), F.col("n").alias("of_context"), F.col("suffix").alias("of_suffix")), "context")
-        after = after.withColumn("suffix", _with_word(F.col("of_suffix"), F.col("word")))
-        after = materialise(after.join(runs.select(F.col("run").alias("suffix"), F.col("chance").alias("before")), "suffix"))
-        # a word that follows once is no evidence for itself, but for further new followers
-        once = F.first("of_context") - F.sum("n")
-        spread = after.groupBy("context").agg(F.first("of_context").alias("of_context"), once.alias("once"), (once + F.count("*")).alias("types"), (F.first("of_context") + F.count("*")).alias("all"))
-        spread = materialise(spread)
-        others = F.when(F.col("n") > 2, F.col("n") - 1).otherwise(0) / F.col("before")
-        gain = F.sum(F.col("n") * F.log((others + F.col("types")) / (F.col("all") - 1)))
-        gain += F.first("once") * F.log(F.greatest(F.first("types") - 1, F.lit(0.5)) / (F.first("all") - 1))
-        stored = after.join(spread.drop("of_context"), "context").groupBy("context").agg(gain.alias("gain")).where(F.col("gain") >= LEAST_GAIN)
-        stored = materialise(spread.join(stored.select("context"), "context"))
-        share = F.coalesce((F.col("n") + F.col("types") * F.col("before")) / F.col("all"), "before")
-        told = after.join(stored.select("context", "types", "all"), "context", "left")
-        told = materialise(told.select(_with_word(F.col("context"), F.col("word")).alias("run"), "n", "suffix", share.alias("chance"), (F.col("n") / (F.col("types") * F.col("before"))).alias("more")))
-        (single if length == 1 else longer).append(stored.select(*weight("context", "of_context", F.log10(F.col("types") / F.col("all")))))
-        longer.append(told.where("more is not null").select(*weight("run", "n", F.log10(F.col("more") + 1))))
-        runs = told.drop("more")
+        # one row for each different follower
+        same = Window.partitionBy("context")
+        after = (
+            followers(texts, contexts, length, total // KEPT + 1)
+            .join(runs, "shorter")
+            .join(contexts.select(F.col("run").alias("context"), F.col("n").alias("of_context"), F.col("suffix").alias("of_suffix")), "context")
+            # a word that follows once is no evidence for itself, but for further new followers
+            .withColumns({"once": of_context - F.sum("n").over(same), "every": of_context + F.count("*").over(same)})
+            .withColumn("types", F.col("once") + every - of_context)
+        )
+        fit = n * F.log((F.when(n > 2, n - 1).otherwise(0) / F.col("before") + types) / (every - 1))
+        new = F.col("once") * F.log(F.greatest(types - 1, F.lit(0.5)) / (every - 1))
+        # the word itself is what tells a run from its context
+        word = _with_word(F.col("of_suffix"), F.col("shorter"))
+        told = after.withColumn("stored", F.sum(fit).over(same) + new >= LEAST_GAIN).where(F.col("stored") | (n >= LEAST_COUNT))
+        told = materialise(told.select("context", "of_context", "shorter", "n", "before", "types", "every", "stored", _with_word(F.col("context"), word).alias("run")))
+        stored = told.where("stored")
+        more = n / (types * F.col("before"))
+        nodes = stored.select("context", "of_context", "types", "every").distinct()
+        (single if length == 1 else longer).append(nodes.select(*weight("context", "of_context", F.log10(types / every))))
+        longer.append(stored.select(*weight("run", "n", F.log10(more + 1))))
+        # the tree grows from what it stores: a longer context's suffix is a context itself
+        contexts = told.where(n >= LEAST_COUNT).join(nodes.select(F.col("context").alias("shorter")), "shorter", "left_semi").select("run", "n", F.col("shorter").alias("suffix"))
+        runs = stored.select(F.col("run").alias("shorter"), ((n + types * F.col("before")) / every).alias("before"))
+        if length < WORDS_BEFORE:
+            contexts = materialise(contexts)
     summed = lambda parts: materialise(reduce(DataFrame.unionAll, parts).groupBy("run").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("known", "base", "score"))))
     return summed(single), summed(longer)
 

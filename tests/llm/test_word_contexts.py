@@ -36,7 +36,7 @@ def plain_chances(texts: list[list[str]]):
         return (n + len(seen) * chance(context[1:], word)) / (seen.total() + several)
 
     def is_stored(context: tuple) -> bool:
-        if after[context].total() < suffix_tree.LEAST_COUNT:
+        if after[context].total() < suffix_tree.LEAST_COUNT or context[1:] and not is_stored(context[1:]):
             return False
         if context not in stored:
             seen, gain = after[context], 0.0
