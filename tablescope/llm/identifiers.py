@@ -33,14 +33,13 @@ KINDS = ("email", "ip", "card", "phone", "id")
 SUPPORT, TRUST = 3, 0.9
 #: Standard errors by which the share must exceed that of known values anywhere.
 SURPRISE = 4.0
-ROUNDS = 3
 
 _LOCAL = "".join(map(chr, [*range(48, 58), *range(65, 91), *range(97, 123)])) + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: Words that hold a digit; of those, values have at least 8 characters and 4 digits.
+#: Words that hold a digit may be values.
 _NUMBERED = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*+")
 _TRIM = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
 _NOT_DIGIT = re.compile(r"[^0-9]+")
@@ -83,7 +82,11 @@ def personal(text: str) -> list[tuple[int, int, int]]:
 
 def _context(text: str, start: int) -> str | None:
     """The two words before a place, in lower case."""
-    before = text[max(0, start - 60) : start].lower().split()
+    width, before = 60, text[max(0, start - 60) : start].split()
+    while len(before) < 3 and width < start:  # the first of them may be cut
+        width *= 4
+        before = text[max(0, start - width) : start].split()
+    before = [w.lower() for w in before]
     return " ".join(w.strip(_TRIM) for w in before[-2:]) if len(before) > 1 else None
 
 
@@ -94,13 +97,11 @@ def values(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
     a, _, b = next(taken)
     for word in _NUMBERED.finditer(text):
         value = word[0]
-        if len(value) < 8 or len(value) > 100 or len(_NOT_DIGIT.sub("", value)) < 4:
-            continue
         start = word.start() + len(value) - len(value.lstrip(_TRIM))
         end = word.end() - len(value) + len(value.rstrip(_TRIM))
         while b <= start:
             a, _, b = next(taken)
-        if end <= a and end - start >= 8:
+        if end <= a:
             found.append({"start": start, "end": end, "known": False, "value": text[start:end], "context": _context(text, start)})
     return found
 
@@ -126,7 +127,7 @@ def learned_values(found: DataFrame) -> DataFrame:
     usual = (known or 0) / (total or 1)
     places = links.where("not known").groupBy("value").agg(F.sum("n").alias("places"))
     learned, before = None, 0
-    for _ in range(ROUNDS):
+    while True:  # what is learned only grows, so the search ends
         now = links
         if learned is not None:
             now = links.join(small_side(learned), "value", "left").withColumn("known", F.col("known") | F.col("learned").isNotNull())
@@ -152,9 +153,8 @@ def learned_values(found: DataFrame) -> DataFrame:
         learned = materialise(learned)
         after = learned.count()
         if after == before:
-            break
+            return learned
         before = after
-    return learned
 
 
 def learned_spans(docs: DataFrame) -> DataFrame:

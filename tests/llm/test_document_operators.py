@@ -156,6 +156,17 @@ def test_contexts_teach_unseen_identifiers(spark):
     assert masked[62:] == texts[62:]
 
 
+def test_short_values_are_learned(spark):
+    # made-up addresses and short member numbers in one context, numbers of another kind elsewhere
+    texts = [f"{invented(i, 5)} reach me u{i}@mail.example and more" for i in range(60)]
+    texts += [f"so reach me M{i} and" for i in range(5)]
+    texts += [f"{invented(i, 4)} {i % 9}X" for i in range(300)]
+    masked = [r["text"] for r in identifiers.without_identifiers(table(spark, texts)).orderBy("doc_id").collect()]
+    assert masked[60:65] == ["so reach me <ID> and"] * 5
+    assert masked[65:] == texts[65:]
+    assert identifiers.values(f"first second{' ' * 500}12", [])[0]["context"] == "first second"
+
+
 def test_toxicity_finds_the_sentence_from_document_labels(spark):
     pick = random.Random(7)
     toxic = [i % 4 == 0 for i in range(400)]
