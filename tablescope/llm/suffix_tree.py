@@ -29,12 +29,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tablescope.llm.common import documents, fold, per_text, small_side
+from tablescope.llm.common import documents, fold, small_side
 from tablescope.llm.tokens import Words, groups, read_words, slices
-from tablescope.session import materialise
+from tablescope.session import materialise, release_disk
 
 #: Longest context in bytes, least share of all positions that a candidate precedes, least divergence in nats.
 CONTEXT, LEAST_SHARE, DIVERGENCE = 4, 1e-4, 12.0
@@ -54,6 +56,8 @@ END_WORD = 0x51ED270B9F3A6C4D
 TURN = 21
 #: Different counts that a task keeps before it passes them on.
 KEPT = 1 << 21
+#: Texts whose runs are packed together, at most.
+TEXTS = 2_000
 
 _LOWER = np.arange(256, dtype=np.int64)
 _LOWER[65:91] += 32
@@ -327,6 +331,7 @@ def run_weights(texts: DataFrame, words: DataFrame, total: int, different: int)
     contexts = words.where(F.col("n") >= LEAST_COUNT).select(F.col("key").alias("run"), "n", F.lit(0).cast("long").alias("suffix"))
     of_context, n, types, every = map(F.col, ("of_context", "n", "types", "every"))
     for length in range(1, WORDS_BEFORE + 1):
+        release_disk(texts.sparkSession)
         # one row for each different follower
         same = Window.partitionBy("context")
         after = (
@@ -381,11 +386,21 @@ def _frequent(weights: DataFrame) -> tuple[Weights, DataFrame]:
     return Weights(columns[0].view(np.uint64)[order], *(c[order] for c in columns[1:])), weights.where(size < least)
 
 
+class _Lookups(NamedTuple):
+    """Runs of a batch of texts whose weights the reader doesn't hold, and how a word is spelled if it is unknown."""
+
+    runs: np.ndarray
+    spelled: np.ndarray
+    #: The text each run stands in, in rising order.
+    text: np.ndarray
+
+
 def _read(tree: Tree, frequent: Weights, bits: np.ndarray, total: int, different: int):
-    def read(texts: pa.Array) -> list[pa.Array]:
+    def read(texts: pa.Array) -> tuple[list[np.ndarray], _Lookups]:
+        """Number of words, and of known ones, base score and score of each text, as far as its runs are frequent."""
         columns: list[list[np.ndarray]] = [[np.empty(0)] for _ in range(4)]
-        rest, spellings, held = [np.empty(0, np.int64)], [np.empty(0, np.float32)], [np.zeros(1, np.int64)]
-        for _, part in slices(texts):
+        rest = [_Lookups(np.empty(0, np.uint64), np.empty(0, np.float32), np.empty(0, np.int32))]
+        for first, part in slices(texts):
             n = len(part)
             letters, starts = symbols(part)
             running = np.r_[0, np.cumsum(log_chances(tree, letters), dtype=float)]
@@ -415,54 +430,90 @@ def _read(tree: Tree, frequent: Weights, bits: np.ndarray, total: int, different
             tokens = np.bincount(text[token], minlength=n)
             all_words = tokens * np.log10(total + different + 1)
             known, base, score = (np.bincount(of[found], c[at[found]], n) for c in frequent[1:])
-            score += np.bincount(of[~found], chance[~found], n)
             for column, value in zip(columns, (tokens, known, base - all_words, score - all_words), strict=True):
                 column.append(value)
             other = np.flatnonzero(~found)
             other = other[np.argsort(of[other], kind="stable")]
-            rest.append(key[other].view(np.int64))
-            spellings.append(chance[other])
-            held.append(np.bincount(of[other], minlength=n))
-        n_tokens, n_known, base, score = map(np.concatenate, columns)
-        other = pa.StructArray.from_arrays([pa.array(np.concatenate(rest)), pa.array(np.concatenate(spellings))], ["run", "spelled"])
-        others = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(held)).astype(np.int32)), other)
-        return [pa.array(n_tokens.astype(np.int64)), pa.array(n_known.astype(np.int64)), pa.array(base), pa.array(score), others]
+            rest.append(_Lookups(key[other], chance[other], (first + of[other]).astype(np.int32)))
+        return list(map(np.concatenate, columns)), _Lookups(*map(np.concatenate, zip(*rest, strict=True)))
 
     return read
 
 
+_SUMS = "row long, n_tokens long, n_known double, base_score double, score double"
+
+
+def _add_weights(asked: pa.Table, weights: pa.Table) -> pa.Table:
+    """Per text, what the runs of one share add to its scores; rows without runs are passed on."""
+    names = ["document", *(c.split()[0] for c in _SUMS.split(", "))]
+    packs = asked.filter(pc.is_valid(asked["runs"]))
+    texts = asked.filter(pc.is_null(asked["runs"])).select(names)
+    if not len(packs):
+        return texts
+    rows, each, runs, spelled = (
+        np.concatenate([np.frombuffer(v.as_buffer(), t) for v in packs[c]]) for c, t in (("rows", np.int64), ("each", np.int32), ("runs", np.int64), ("spelled", np.float32))
+    )
+    known, base, score = np.zeros(len(runs)), np.zeros(len(runs)), spelled.astype(float)
+    if len(weights):
+        run = weights["run"].to_numpy()
+        order = np.argsort(run)
+        at = np.minimum(np.searchsorted(run[order], runs), len(run) - 1)
+        found = run[order][at] == runs
+        at = order[at[found]]
+        known[found], base[found], score[found] = (weights[c].to_numpy()[at] for c in ("known", "base", "score"))
+    begins = np.r_[0, np.cumsum(each)[:-1]]
+    sums = [np.add.reduceat(c, begins) for c in (known, base, score)]
+    columns = [pa.nulls(len(rows), texts.schema.field("document").type), pa.array(rows), pa.array(np.zeros(len(rows), np.int64)), *map(pa.array, sums)]
+    return pa.concat_tables([texts, pa.Table.from_arrays(columns, schema=texts.schema)])
+
+
 def language_model_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Replace column ``text`` of ``docs`` by the scores of a model learned from ``training``.
 
     ``n_tokens``, ``n_known`` (those that occur in the training texts), ``train_tokens``,
     ``base_score`` and ``score``: log10 probabilities of the whole text by word frequencies and by the tree.
+
+    Runs that are not frequent are looked up in shares of about equal size. They travel packed, one row
+    for each share and batch of texts, together with the texts' own sums.
     """
     counts = corpus_counts(training)
     words = counts.where("word").select("key", "n")
     total, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     single, longer = run_weights(training, words, total, different)
+    release_disk(docs.sparkSession)
     frequent, rare = _frequent(single.unionAll(longer))
+    read = _read(grow(_candidates(counts)), frequent, _filter(longer), total, different)
+    release_disk(docs.sparkSession)
+    shares = total // KEPT + 1
     others = [c for c in docs.columns if c != "text"]
-    rows = docs.select(F.struct(*others).alias("document"), "text")
-    columns = "n_tokens long, n_known long, base_score double, score double, others array<struct<run:long,spelled:float>>"
-    read = per_text(rows, _read(grow(_candidates(counts)), frequent, _filter(longer), total, different), columns)
-    read = materialise(read.withColumn("row", F.monotonically_increasing_id()))
-    found = (
-        read.select("row", F.explode("others").alias("other"))
-        .select("row", "other.run", "other.spelled")
-        .join(rare.drop("n"), "run")
-        .groupBy("row")
-        .agg(F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum(F.col("score") - F.col("spelled")).alias("more"))
-    )
-    plus = lambda column, more: (F.col(column) + F.coalesce(more, F.lit(0))).alias(column)
-    return read.join(found, "row", "left").select(
-        "document.*",
-        "n_tokens",
-        plus("n_known", "more_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        plus("base_score", "more_base"),
-        plus("score", "more"),
+    rows = docs.select(F.struct(*others).alias("document"), F.monotonically_increasing_id().alias("row"), "text")
+    document = StructType([StructField("document", rows.schema["document"].dataType)])
+    sums = StructType([*document, *StructType.fromDDL(_SUMS)])
+    packed = StructType([StructField("share", LongType()), *sums, *StructType.fromDDL("rows binary, each binary, runs binary, spelled binary")])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(first, TEXTS) for b in batches for first in range(0, len(b), TEXTS)):
+            row = batch.column("row").to_numpy()
+            (tokens, *scores), other = read(batch.column("text"))
+            own = [pa.array(row % shares), batch.column("document"), batch.column("row"), pa.array(tokens.astype(np.int64)), *map(pa.array, scores)]
+            yield pa.RecordBatch.from_arrays([*own, *(pa.nulls(len(row), pa.binary()) for _ in range(4))], packed.names)
+            share = other.runs.view(np.int64) % shares
+            order = np.argsort(share, kind="stable")
+            bounds = groups(share[order])
+            for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
+                at = order[begin:end]
+                same = groups(other.text[at])
+                columns = row[other.text[at[same[:-1]]]], np.diff(same).astype(np.int32), other.runs[at], other.spelled[at]
+                empty = [pa.nulls(1, c.type) for c in own[1:]]
+                yield pa.RecordBatch.from_arrays([pa.array(share[at[:1]]), *empty, *(pa.array([c.tobytes()], pa.binary()) for c in columns)], packed.names)
+
+    asked = rows.mapInArrow(look_up, packed).groupBy("share")
+    weights = rare.select(F.pmod("run", F.lit(shares)).alias("share"), "run", "known", "base", "score").groupBy("share")
+    found = asked.cogroup(weights).applyInArrow(_add_weights, sums)
+    summed = found.groupBy("row").agg(
+        F.first("document", ignorenulls=True).alias("document"), F.sum("n_tokens").alias("n_tokens"), *(F.sum(c).alias(c) for c in ("n_known", "base_score", "score"))
     )
+    return summed.select("document.*", "n_tokens", F.col("n_known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablescope.llm import suffix_tree
 
@@ -80,6 +81,18 @@ def test_scores_equal_the_plain_tree(spark, monkeypatch, frequent):
     assert {len(c) for c, kept in stored.items() if kept} == {1, 2}
 
 
+def test_looked_up_runs_travel_packed(spark, monkeypatch):
+    """A run takes about the 12 bytes of its hash and spelling, not a row, and columns without gaps are kept."""
+    monkeypatch.setattr(suffix_tree, "FREQUENT_RUNS", 20)
+    texts = [" ".join(t) for t in sentences(5, 60)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").withColumn("even", F.col("doc_id").isNotNull())
+    scored = suffix_tree.language_model_scores(docs, docs)
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode" not in plan and "FlatMapCoGroupsInArrow" in plan
+    found = {r["doc_id"]: r for r in scored.collect()}
+    assert all(found[i]["even"] and found[i]["n_tokens"] == found[i]["n_known"] == len(t.split()) + 1 for i, t in enumerate(texts))
+
+
 def test_the_order_of_words_matters(spark):
     training, held_out = sentences(2, 400), [t for t in sentences(3, 40) if len(t) > 9]
     shuffled = [random.Random(4).sample(t, len(t)) for t in held_out]
