@@ -67,3 +67,10 @@ def test_centres_are_the_means_of_their_points(spark):
 def test_more_clusters_than_different_points(spark):
     points = spark.createDataFrame([(i, [float(i % 2), 0.0]) for i in range(12)], "key long, features array<double>")
     assert clustering.kmeans_models(points, [3], starts=2)[3]["wcss"] == 0
+
+
+@pytest.mark.parametrize("rows, others", [(10_000, 8_000), (10_000, 3_000_000), (5, 1), (0, 7)])
+def test_distances_held_at_once_are_bounded(rows, others):
+    parts = [range(rows)[part] for part in clustering._parts(rows, others)]
+    assert [i for part in parts for i in part] == list(range(rows))
+    assert all(len(part) == 1 or len(part) * others <= clustering.DISTANCES for part in parts)
