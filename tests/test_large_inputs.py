@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablescope.operators import categorical, clustering, correlation, histogram, hypothesis, ranks
+from tablescope.operators import categorical, clustering, correlation, histogram, hypothesis, normality, ranks
 
 
 def test_contingency_has_no_limit_on_values(spark):
@@ -74,3 +74,10 @@ def test_distances_held_at_once_are_bounded(rows, others):
     parts = [range(rows)[part] for part in clustering._parts(rows, others)]
     assert [i for part in parts for i in part] == list(range(rows))
     assert all(len(part) == 1 or len(part) * others <= clustering.DISTANCES for part in parts)
+
+
+def test_a_sample_is_cut_before_it_is_sorted(spark):
+    hashed = spark.range(40_000).select(F.lit("a").alias("column"), F.xxhash64("id").alias("_h"), F.col("id").cast("double").alias("value"))
+    left = [r["_h"] for r in normality._smallest_hashes(hashed, 100).collect()]
+    assert 100 <= len(left) < 200
+    assert sorted(left)[:100] == [r["_h"] for r in hashed.orderBy("_h").limit(100).collect()]
