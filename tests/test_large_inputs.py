@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablescope.operators import categorical, clustering, correlation, histogram, hypothesis, normality, ranks
+from tablescope.operators import categorical, clustering, correlation, histogram, hypothesis, normality, outliers, ranks
 
 
 def test_contingency_has_no_limit_on_values(spark):
@@ -81,3 +81,15 @@ def test_a_sample_is_cut_before_it_is_sorted(spark):
     left = [r["_h"] for r in normality._smallest_hashes(hashed, 100).collect()]
     assert 100 <= len(left) < 200
     assert sorted(left)[:100] == [r["_h"] for r in hashed.orderBy("_h").limit(100).collect()]
+
+
+def test_fences_do_not_gather_a_column_in_one_task(spark, monkeypatch):
+    taken, quartiles = [], outliers.quartiles
+    monkeypatch.setattr(outliers, "quartiles", lambda values: (taken.append(values), quartiles(values))[1])
+    long = spark.range(101).select(F.lit("a").alias("column"), F.col("id").cast("double").alias("value"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a large table, whose columns Spark can't size
+    try:
+        assert outliers.fences(long).first()["upper_fence"] == 150
+        assert "SortMergeJoin" not in taken[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
