@@ -64,6 +64,23 @@ def test_exact_and_anchor_silhouette_match_brute_force(spark):
         assert abs(anchor[k] - exact[k]) < 1e-9
 
 
+def test_exact_silhouettes_over_many_blocks_copy_no_points(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(90, 3))
+    x[1] = x[0]
+    first, second = np.arange(90) % 3, np.arange(90) // 60
+    rows = [(i, x[i].tolist(), [str(first[i]), str(second[i]), "0"]) for i in range(90)]
+    labelled = spark.createDataFrame(rows, "id bigint, features array<double>, labels array<string>")
+    found = clustering.point_silhouettes(labelled, 3, key="id", block_size=4)
+    # a copy of every point for every block would grow with the square of the points
+    assert "explode" not in found._jdf.queryExecution().optimizedPlan().toString()
+    values = {(r["labeling"], r["id"]): r["s"] for r in found.collect()}
+    assert len(values) == 270
+    for j, labels in enumerate((first, second)):
+        assert np.allclose([values[j, i] for i in range(90)], _brute_silhouette(x, labels), atol=1e-7)
+    assert all(values[2, i] is None for i in range(90))
+
+
 def test_silhouettes_from_cells(spark):
     rng = np.random.default_rng(8)
     for size, tolerance in ((300, 1e-7), (7000, 1e-4)):
