@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from tablescope.streaming import file_stream
 from tablescope.roles import is_missing, numeric_columns, numeric_value
 
+#: Files of a micro-batch, at most. Each batch runs a task per part of the state and rewrites the
+#: profile, so with few files a batch this outgrows the work on the records.
+FILES_PER_BATCH = 1_000
+
 
 def profile_rows(df: DataFrame) -> DataFrame:
     """``(column, missing, value)`` per cell; value is the numeric value or NULL."""
@@ -44,7 +48,7 @@ def run_order_profile(
     spark: SparkSession, source_path: str, sink_path: str, checkpoint_path: str
 ) -> None:
     """Fold every new file of the feed into the profile, then stop."""
-    stream = file_stream(spark, source_path)
+    stream = file_stream(spark, source_path, FILES_PER_BATCH)
     profile = running_profile(profile_rows(stream))
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -99,6 +99,14 @@ def test_order_profile_counts_each_record_once(spark):
     assert res["s"]["n"] is None and res["s"]["missing_count"] == 2
 
 
+def test_order_profile_takes_many_files_in_one_batch(spark, tmp_path):
+    src, sink, checkpoint = (str(tmp_path / name) for name in ("src", "sink", "checkpoint"))
+    spark.range(30).repartition(3).write.parquet(src)
+    order_profile.run_order_profile(spark, src, sink, checkpoint)
+    assert [name for name in os.listdir(os.path.join(checkpoint, "commits")) if name.isdigit()] == ["0"]
+    assert order_profile.profile_result(spark, sink, ["id"], ["id"]).first()["rows"] == 30
+
+
 def test_whole_run_keeps_sections_and_row_labels(spark, tmp_path):
     rows = [(i, float(i % 7), 100.0 - i, "ab"[i % 2], "xyz"[i % 3]) for i in range(60)]
     df = spark.createDataFrame(rows, "id long, price double, score double, side string, kind string")
