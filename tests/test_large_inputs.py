@@ -1,6 +1,7 @@
 """Cases that once met a limit: many categories, many value ranges, all points as seeds."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +94,21 @@ def test_fences_do_not_gather_a_column_in_one_task(spark, monkeypatch):
         assert "SortMergeJoin" not in taken[0]._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_packed_points_are_taken_out_one_matrix_at_a_time():
+    points = np.arange(12.0).reshape(4, 3)
+    batch = pa.RecordBatch.from_pydict({"matrix": [points[:1].tobytes(), points[1:].tobytes()]})
+    read = clustering._matrices(iter([batch]), dims=3)
+    assert np.array_equal(next(read), points[:1])
+    assert np.array_equal(next(read), points[1:])
+
+
+def test_distance_sums_are_exact_for_cells_of_one_value():
+    rng = np.random.default_rng(0)
+    x, centres = rng.normal(size=(clustering.POINT_BLOCK + 5, 3)), rng.normal(size=(clustering.CELL_BLOCK + 5, 3))
+    centres[0] = x[0]
+    weights = rng.integers(0, 4, (len(centres), 2)).astype(float)
+    sums = clustering._distance_sums(x, centres, np.zeros(len(centres)), weights)
+    expected = np.linalg.norm(x[:, None] - centres, axis=2) @ weights
+    assert np.allclose(sums, expected, rtol=1e-7)
