@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tablescope.operators import categorical, clustering, correlation, histogram, hypothesis, normality, outliers, ranks
+from tablescope.operators import anomalies, categorical, clustering, correlation, histogram, hypothesis, normality, outliers, ranks
 
 
 def test_contingency_has_no_limit_on_values(spark):
@@ -112,3 +112,20 @@ def test_distance_sums_are_exact_for_cells_of_one_value():
     sums = clustering._distance_sums(x, centres, np.zeros(len(centres)), weights)
     expected = np.linalg.norm(x[:, None] - centres, axis=2) @ weights
     assert np.allclose(sums, expected, rtol=1e-7)
+
+
+def test_path_lengths_follow_every_branch():
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(300, 4)).round(1)
+    tree = anomalies.grow_tree(x, rng, 8)
+
+    def length(row: np.ndarray) -> float:
+        node, depth = 0, 0
+        while tree["feature"][node] >= 0:
+            side = "left" if row[tree["feature"][node]] < tree["threshold"][node] else "right"
+            node, depth = tree[side][node], depth + 1
+        return depth + float(anomalies.average_path(tree["size"][node]))
+
+    walk = anomalies.prepared(tree, 8)
+    assert walk.steps == 8
+    assert anomalies.walked(x, walk).tolist() == [length(row) for row in x]
