@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tablescope.operators import anomalies, categorical, clustering, correlation, histogram, hypothesis, normality, outliers, ranks
+from tablescope.operators import anomalies, categorical, clustering, columns, correlation, histogram, hypothesis, normality, outliers, ranks
 
 
 def test_contingency_has_no_limit_on_values(spark):
@@ -129,3 +129,11 @@ def test_path_lengths_follow_every_branch():
     walk = anomalies.prepared(tree, 8)
     assert walk.steps == 8
     assert anomalies.walked(x, walk).tolist() == [length(row) for row in x]
+
+
+def test_distinct_values_are_counted_in_bounded_shares(spark, capsys):
+    df = spark.range(1_000).select("id", (F.col("id") % 7).cast("string").alias("few"), F.create_map(F.lit("a"), F.col("id") % 3).alias("map"))
+    counts = columns.distinct_counts(df)
+    counts.explain(True)
+    assert "RebalancePartitions" in capsys.readouterr().out
+    assert {r["column"]: r["distinct_count"] for r in counts.collect()} == {"id": 1_000, "few": 7, "map": 3}
