@@ -137,3 +137,10 @@ def test_uploads_are_analysed_once(spark, tmp_path):
     first, again = ({r["file_id"]: r for r in jobs.analyze_uploads(spark, str(tmp_path)).collect()} for _ in "12")
     assert [first[i]["status"] for i in (1, 2, 3)] == ["analyzed", "unsupported", "rejected"]
     assert (first[1]["rows"], first[1]["columns"]) == (2, 2) and first == again
+
+
+def test_many_runs_are_written_as_one_file_each(spark, tmp_path):
+    rows = spark.range(60, numPartitions=6).selectExpr("concat('run ', id % 12) AS run_id", "id")
+    results_store.save_runs(rows, str(tmp_path / "store"))
+    assert sorted(len(list(run.glob("*.parquet"))) for run in (tmp_path / "store").glob("run_id=*")) == [1] * 12
+    assert spark.read.parquet(str(tmp_path / "store")).count() == 60
