@@ -56,8 +56,10 @@ END_WORD = 0x51ED270B9F3A6C4D
 TURN = 21
 #: Different counts that a task keeps before it passes them on.
 KEPT = 1 << 21
-#: Texts whose runs are packed together, at most.
+#: Texts whose runs are packed together, at most; a text's place in its pack takes 16 bits.
 TEXTS = 2_000
+#: Words of the training texts for each share of the runs that are looked up.
+LOOKUPS = 1 << 22
 
 _LOWER = np.arange(256, dtype=np.int64)
 _LOWER[65:91] += 32
@@ -348,6 +350,9 @@ def run_weights(texts: DataFrame, words: DataFrame, total: int, different: int)
         word = _with_word(F.col("of_suffix"), F.col("shorter"))
         told = after.withColumn("stored", F.sum(fit).over(same) + new >= LEAST_GAIN).where(F.col("stored") | (n >= LEAST_COUNT))
         told = materialise(told.select("context", "of_context", "shorter", "n", "before", "types", "every", "stored", _with_word(F.col("context"), word).alias("run")))
+        # the files of these counts are large, and would stay while the weights are summed up
+        del after
+        release_disk(texts.sparkSession)
         stored = told.where("stored")
         more = n / (types * F.col("before"))
         nodes = stored.select("context", "of_context", "types", "every").distinct()
@@ -440,33 +445,51 @@ def _read(tree: Tree, frequent: Weights, bits: np.ndarray, total: int, different
     return read
 
 
-_SUMS = "row long, n_tokens long, n_known double, base_score double, score double"
+#: Sums of one text, at its place in a pack of texts; or else those of many texts, packed.
+_SUMS = "place int, n_tokens long, n_known double, base_score double, score double, places binary, known_sums binary, base_sums binary, score_sums binary"
+_ASKED = "places binary, each binary, runs binary, spelled binary"
 
 
 def _add_weights(asked: pa.Table, weights: pa.Table) -> pa.Table:
-    """Per text, what the runs of one share add to its scores; rows without runs are passed on."""
-    names = ["document", *(c.split()[0] for c in _SUMS.split(", "))]
+    """What the runs of one share add to the scores, one row per pack of texts; rows without runs are passed on."""
+    names = ["pack", "document", *(c.split()[0] for c in _SUMS.split(", ")[:5])]
     packs = asked.filter(pc.is_valid(asked["runs"]))
     texts = asked.filter(pc.is_null(asked["runs"])).select(names)
-    if not len(packs):
-        return texts
-    rows, each, runs, spelled = (
-        np.concatenate([np.frombuffer(v.as_buffer(), t) for v in packs[c]]) for c, t in (("rows", np.int64), ("each", np.int32), ("runs", np.int64), ("spelled", np.float32))
-    )
-    known, base, score = np.zeros(len(runs)), np.zeros(len(runs)), spelled.astype(float)
-    if len(weights):
-        run = weights["run"].to_numpy()
-        order = np.argsort(run)
-        at = np.minimum(np.searchsorted(run[order], runs), len(run) - 1)
-        found = run[order][at] == runs
-        at = order[at[found]]
-        known[found], base[found], score[found] = (weights[c].to_numpy()[at] for c in ("known", "base", "score"))
-    begins = np.r_[0, np.cumsum(each)[:-1]]
-    sums = [np.add.reduceat(c, begins) for c in (known, base, score)]
-    columns = [pa.nulls(len(rows), texts.schema.field("document").type), pa.array(rows), pa.array(np.zeros(len(rows), np.int64)), *map(pa.array, sums)]
+    run = weights["run"].to_numpy()
+    order = np.argsort(run)
+    run, values = run[order], [weights[c].to_numpy()[order] for c in ("known", "base", "score")]
+    added: list[list[bytes]] = [[] for _ in range(4)]
+    for places, each, runs, spelled in zip(*(packs[c.split()[0]] for c in _ASKED.split(", ")), strict=True):
+        each, runs = np.frombuffer(each.as_buffer(), np.int32), np.frombuffer(runs.as_buffer(), np.int64)
+        known, base, score = np.zeros(len(runs)), np.zeros(len(runs)), np.frombuffer(spelled.as_buffer(), np.float32).astype(float)
+        if len(run):
+            at = np.minimum(np.searchsorted(run, runs), len(run) - 1)
+            found = run[at] == runs
+            known[found], base[found], score[found] = (v[at[found]] for v in values)
+        begins = np.r_[0, np.cumsum(each)[:-1]]
+        known, base, score = (np.add.reduceat(c, begins) for c in (known, base, score))
+        for column, value in zip(added, (places.as_py(), known.astype(np.int32).tobytes(), base.tobytes(), score.tobytes()), strict=True):
+            column.append(value)
+    columns = [packs["pack"], *(pa.nulls(len(packs), texts.schema.field(c).type) for c in names[1:]), *(pa.array(c, pa.binary()) for c in added)]
+    for name in (c.split()[0] for c in _SUMS.split(", ")[5:]):
+        texts = texts.append_column(name, pa.nulls(len(texts), pa.binary()))
     return pa.concat_tables([texts, pa.Table.from_arrays(columns, schema=texts.schema)])
 
 
+def _text_sums(pack: pa.Table) -> pa.Table:
+    """Add up the sums of each text of a pack."""
+    texts = pack.filter(pc.is_valid(pack["place"]))
+    texts = texts.take(pc.sort_indices(texts["place"]))
+    parts = pack.filter(pc.is_null(pack["place"]))
+    sums = [texts[c].to_numpy().copy() for c in ("n_known", "base_score", "score")]
+    for places, *added in zip(*(parts[c] for c in ("places", "known_sums", "base_sums", "score_sums")), strict=True):
+        at = np.frombuffer(places.as_buffer(), np.uint16)
+        for total, more, kind in zip(sums, added, (np.int32, np.float64, np.float64), strict=True):
+            total[at] += np.frombuffer(more.as_buffer(), kind)
+    known, base, score = sums
+    return pa.table({"document": texts["document"], "n_tokens": texts["n_tokens"], "n_known": np.rint(known).astype(np.int64), "base_score": base, "score": score})
+
+
 def language_model_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Replace column ``text`` of ``docs`` by the scores of a model learned from ``training``.
 
@@ -474,7 +497,7 @@ def language_model_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     ``base_score`` and ``score``: log10 probabilities of the whole text by word frequencies and by the tree.
 
     Runs that are not frequent are looked up in shares of about equal size. They travel packed, one row
-    for each share and batch of texts, together with the texts' own sums.
+    for each share and pack of texts, and so do the sums that come back. The texts' own sums go with them.
     """
     counts = corpus_counts(training)
     words = counts.where("word").select("key", "n")
@@ -484,18 +507,20 @@ def language_model_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     frequent, rare = _frequent(single.unionAll(longer))
     read = _read(grow(_candidates(counts)), frequent, _filter(longer), total, different)
     release_disk(docs.sparkSession)
-    shares = total // KEPT + 1
+    shares = total // LOOKUPS + 1
     others = [c for c in docs.columns if c != "text"]
     rows = docs.select(F.struct(*others).alias("document"), F.monotonically_increasing_id().alias("row"), "text")
     document = StructType([StructField("document", rows.schema["document"].dataType)])
-    sums = StructType([*document, *StructType.fromDDL(_SUMS)])
-    packed = StructType([StructField("share", LongType()), *sums, *StructType.fromDDL("rows binary, each binary, runs binary, spelled binary")])
+    pack = StructField("pack", LongType())
+    sums = StructType([pack, *document, *StructType.fromDDL(_SUMS)])
+    packed = StructType([StructField("share", LongType()), *sums.fields[:7], *StructType.fromDDL(_ASKED)])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(first, TEXTS) for b in batches for first in range(0, len(b), TEXTS)):
             row = batch.column("row").to_numpy()
             (tokens, *scores), other = read(batch.column("text"))
-            own = [pa.array(row % shares), batch.column("document"), batch.column("row"), pa.array(tokens.astype(np.int64)), *map(pa.array, scores)]
+            places = np.arange(len(row), dtype=np.int32)
+            own = [pa.array(row % shares), pa.array(np.full(len(row), row[0])), batch.column("document"), pa.array(places), pa.array(tokens.astype(np.int64)), *map(pa.array, scores)]
             yield pa.RecordBatch.from_arrays([*own, *(pa.nulls(len(row), pa.binary()) for _ in range(4))], packed.names)
             share = other.runs.view(np.int64) % shares
             order = np.argsort(share, kind="stable")
@@ -503,17 +528,16 @@ def language_model_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
             for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
                 at = order[begin:end]
                 same = groups(other.text[at])
-                columns = row[other.text[at[same[:-1]]]], np.diff(same).astype(np.int32), other.runs[at], other.spelled[at]
-                empty = [pa.nulls(1, c.type) for c in own[1:]]
-                yield pa.RecordBatch.from_arrays([pa.array(share[at[:1]]), *empty, *(pa.array([c.tobytes()], pa.binary()) for c in columns)], packed.names)
+                columns = other.text[at[same[:-1]]].astype(np.uint16), np.diff(same).astype(np.int32), other.runs[at], other.spelled[at]
+                empty = [pa.nulls(1, c.type) for c in own[2:]]
+                yield pa.RecordBatch.from_arrays([pa.array(share[at[:1]]), pa.array(row[:1]), *empty, *(pa.array([c.tobytes()], pa.binary()) for c in columns)], packed.names)
 
     asked = rows.mapInArrow(look_up, packed).groupBy("share")
     weights = rare.select(F.pmod("run", F.lit(shares)).alias("share"), "run", "known", "base", "score").groupBy("share")
     found = asked.cogroup(weights).applyInArrow(_add_weights, sums)
-    summed = found.groupBy("row").agg(
-        F.first("document", ignorenulls=True).alias("document"), F.sum("n_tokens").alias("n_tokens"), *(F.sum(c).alias(c) for c in ("n_known", "base_score", "score"))
-    )
-    return summed.select("document.*", "n_tokens", F.col("n_known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    scores = StructType([*document, *StructType.fromDDL("n_tokens long, n_known long, base_score double, score double")])
+    summed = found.groupBy("pack").applyInArrow(_text_sums, scores)
+    return summed.select("document.*", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:

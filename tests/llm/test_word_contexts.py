@@ -93,6 +93,26 @@ def test_looked_up_runs_travel_packed(spark, monkeypatch):
     assert all(found[i]["even"] and found[i]["n_tokens"] == found[i]["n_known"] == len(t.split()) + 1 for i, t in enumerate(texts))
 
 
+def test_many_shares_give_the_same_scores_in_one_row_per_pack(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "FREQUENT_RUNS", 20)
+    texts = [" ".join(t) for t in sentences(6, 80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    scores = lambda: {r["doc_id"]: (r["n_known"], r["base_score"], r["score"]) for r in suffix_tree.language_model_scores(docs, docs).collect()}
+    whole = scores()
+    monkeypatch.setattr(suffix_tree, "LOOKUPS", 100)
+    returned, add_weights = spark.sparkContext.accumulator(0), suffix_tree._add_weights
+
+    def counted(asked, weights):
+        found = add_weights(asked, weights)
+        returned.add(len(found))
+        return found
+
+    monkeypatch.setattr(suffix_tree, "_add_weights", counted)
+    assert scores() == {i: pytest.approx(own) for i, own in whole.items()}
+    shares = sum(len(t.split()) + 1 for t in texts) // 100 + 1
+    assert shares > 5 and returned.value <= len(texts) + shares
+
+
 def test_the_order_of_words_matters(spark):
     training, held_out = sentences(2, 400), [t for t in sentences(3, 40) if len(t) > 9]
     shuffled = [random.Random(4).sample(t, len(t)) for t in held_out]
