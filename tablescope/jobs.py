target_drivers: count distinct values without shuffling whole rows first

Symptom: target_drivers shuffled over seven times the size of its tables.
Evidence: over 2.3 million orders (0.09 GB), 295 of 686 MB were whole rows dealt out before distinct values were counted, 184 MB were the values, about half of them times that no test looks at, and 207 MB the join that drops anomalous orders.
Fix: partitions are measured first, and small ones are counted where they are; only numbers and texts are counted, and times are dropped before the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 784 -> 514 s, shuffle 6.80 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.44 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 336 -> 243 MB; at 6 GB of input CPU 3672 -> 2092 s, shuffle 41.49 -> 14.09 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 2.64 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 243 -> 302 MB; with hot keys, at 1 GB of input CPU 868 -> 495 s, shuffle 6.75 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.43 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 336 -> 243 MB.

@@ -34,7 +34,7 @@ from tablescope.operators import (
     ranks,
 )
 from tablescope.plans import rules, runs, upload_runs
-from tablescope.roles import is_missing, numeric_columns, numeric_long, with_table_name
+from tablescope.roles import columns_with_role, is_missing, numeric_columns, numeric_long, with_table_name
 from tablescope.session import materialise, work_path
 from tablescope.sources import results_store, uploads
 from tablescope.sources.tables import read_table, table_path
@@ -297,6 +297,12 @@ def exclude_flagged_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _tested_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders not flagged anomalous, without their times, which no test looks at."""
+    kept = exclude_flagged_rows(spark, base_dir)
+    return materialise(kept.drop(*columns_with_role(kept, "datetime")))
+
+
 def test_run(spark: SparkSession, base_dir: str) -> DataFrame:
     so = read_table(spark, base_dir, ORDERS)
     kept = materialise(exclude_flagged_rows(spark, base_dir))
@@ -306,7 +312,7 @@ def test_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def target_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which order columns go with the binary outcome, among orders not flagged anomalous."""
-    return drivers.target_drivers(materialise(exclude_flagged_rows(spark, base_dir)))
+    return drivers.target_drivers(_tested_orders(spark, base_dir))
 
 
 #: What can set an anomalous order apart, in order of preference between equals.

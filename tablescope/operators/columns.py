@@ -9,7 +9,7 @@ small enough for that to be cheap.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +36,9 @@ from tablescope.roles import (
     text_value,
 )
 
+#: Cells whose different values a task can keep in memory, at about 100 bytes each. Larger partitions are dealt out anew before they are counted.
+VALUES_PER_TASK = 16_000_000
+
 
 def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
@@ -57,13 +60,26 @@ def shape_roles(df: DataFrame) -> DataFrame:
     )
 
 
-def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """``(column, distinct_count)``: exact distinct non-missing values per column."""
+def distinct_counts(
+    df: DataFrame,
+    columns: Sequence[str] | None = None,
+    known: Mapping[str, int] | None = None,
+    partition_rows: int | None = None,
+) -> DataFrame:
+    """``(column, position, distinct_count)``: exact distinct non-missing values per column.
+
+    ``known`` has the counts where ``known_counts`` took them before. ``partition_rows`` is the most rows
+    that a partition of ``df`` holds, where that is known.
+    """
     cols = list(columns) if columns is not None else df.columns
+    if known is not None:
+        rows = [(c, i, known[c]) for i, c in enumerate(cols)]
+        return df.sparkSession.createDataFrame(rows, "column string, position int, distinct_count bigint")
     texts = df.select(*[text_value(df, c).alias(c) for c in cols])
-    # a task keeps the values of its rows in memory until they are counted, so it gets a bounded share, however large the files are
-    shares = texts.hint("rebalance", *map(F.col, cols))
-    counts = ranks.value_counts(any_long(shares, cols), ["column"])
+    if partition_rows is None or partition_rows * len(cols) > VALUES_PER_TASK:
+        # a task keeps the values of its rows in memory until they are counted, so it gets a bounded share, however large the files are
+        texts = texts.hint("rebalance", *map(F.col, cols))
+    counts = ranks.value_counts(any_long(texts, cols), ["column"])
     per_col = counts.groupBy("column").agg(F.count(F.lit(1)).alias("distinct_count"))
     return column_frame(df.sparkSession, cols).join(per_col, "column", "left").select(
         "column",
@@ -72,12 +88,23 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     )
 
 
-def id_like_columns(df: DataFrame) -> DataFrame:
+def known_counts(df: DataFrame, columns: Sequence[str] | None = None) -> dict[str, int]:
+    """The distinct count of each column, taken once for all rules that ask for it.
+
+    ``df`` is a table or a materialised result: its partitions are measured first, and small ones are
+    counted where they are, without a shuffle of whole rows.
+    """
+    largest = df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    counts = distinct_counts(df, columns, partition_rows=largest or 0)
+    return {r["column"]: r["distinct_count"] for r in counts.collect()}  # one row per column
+
+
+def id_like_columns(df: DataFrame, known: Mapping[str, int] | None = None) -> DataFrame:
     """``(column, name_rule, distinct_count, unique_rule, id_like)`` per column."""
     names = df.sparkSession.createDataFrame(
         [(c, id_name_rule(c)) for c in df.columns], "column string, name_rule boolean"
     )
-    d = attach_row(distinct_counts(df).join(names, "column"), row_count(df))
+    d = attach_row(distinct_counts(df, known=known).join(names, "column"), row_count(df))
     unique = F.col("distinct_count") == F.col("rows")
     return d.orderBy("position").select(
         "column",
@@ -88,10 +115,12 @@ def id_like_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def low_cardinality_categoricals(df: DataFrame, max_distinct: int = 20) -> DataFrame:
+def low_cardinality_categoricals(
+    df: DataFrame, max_distinct: int = 20, known: Mapping[str, int] | None = None
+) -> DataFrame:
     """``(column, position, distinct_count, eligible)`` for string columns."""
     cols = string_columns(df)
-    d = distinct_counts(df, cols)
+    d = distinct_counts(df, cols, known)
     return d.orderBy("position").select(
         "column",
         "position",
@@ -145,9 +174,9 @@ def nonconstant_numeric_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def non_id_numeric_columns(df: DataFrame) -> DataFrame:
+def non_id_numeric_columns(df: DataFrame, known: Mapping[str, int] | None = None) -> DataFrame:
     """``(column, position)`` of numeric columns that are not ID-like."""
-    ids = id_like_columns(df.select(*numeric_columns(df)))
+    ids = id_like_columns(df.select(*numeric_columns(df)), known)
     pos = column_frame(df.sparkSession, numeric_columns(df))
     return pos.join(ids.where(~F.col("id_like")).select("column"), "column")
 
@@ -160,14 +189,14 @@ def _target_priority(name: str) -> int | None:
     return None
 
 
-def pick_numeric_target(df: DataFrame) -> DataFrame:
+def pick_numeric_target(df: DataFrame, known: Mapping[str, int] | None = None) -> DataFrame:
     """One row ``(target, rule)``: business-name priority, else largest CV."""
     spark = df.sparkSession
     cols = numeric_columns(df)
     prio = spark.createDataFrame(
         [(c, _target_priority(c)) for c in cols], "column string, prio int"
     )
-    cands = non_id_numeric_columns(df).join(prio, "column")
+    cands = non_id_numeric_columns(df, known).join(prio, "column")
     cv = moments(numeric_long(df, cols)).select(
         "column", F.abs(F.try_divide(F.col("std"), F.col("mean"))).alias("cv")
     )

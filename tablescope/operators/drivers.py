@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablescope.functions import pvalues
 from tablescope.functions.names import id_name_rule
-from tablescope.operators.columns import detect_binary_target, id_like_columns
+from tablescope.operators.columns import detect_binary_target, id_like_columns, known_counts
 from tablescope.operators.hypothesis import exclude_flagged_rows, latest_flags
 from tablescope.roles import attach_row, column_frame, is_missing, numeric_columns, numeric_value, string_columns, text_value
 
@@ -112,7 +112,8 @@ def target_drivers(df: DataFrame, max_values: int = 20) -> DataFrame:
     schema = "target string, column string, test string, n bigint, statistic double, p_value double, significant boolean, strength double"
     if target is None:
         return df.sparkSession.createDataFrame([], schema)
-    about = {r["column"]: r for r in id_like_columns(df).collect()}  # one row per column
+    tested = df.select(*numeric_columns(df), *string_columns(df))
+    about = {r["column"]: r for r in id_like_columns(tested, known_counts(tested)).collect()}  # one row per column
     numbers = [c for c in numeric_columns(df) if c != target and not about[c]["id_like"]]
     texts = [c for c in string_columns(df) if c != target and 2 <= about[c]["distinct_count"] <= max_values]
     is_first = text_value(df, target) == found["values"][0]

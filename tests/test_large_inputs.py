@@ -137,3 +137,24 @@ def test_distinct_values_are_counted_in_bounded_shares(spark, capsys):
     counts.explain(True)
     assert "RebalancePartitions" in capsys.readouterr().out
     assert {r["column"]: r["distinct_count"] for r in counts.collect()} == {"id": 1_000, "few": 7, "map": 3}
+
+
+def test_small_partitions_are_counted_without_a_shuffle_of_whole_rows(spark, capsys):
+    rows = [(1, 0.0, "x", None), (1, -0.0, "X", None), (2, float("nan"), "", None), (None, None, None, None)]
+    df = spark.createDataFrame(rows * 3, "id long, number double, text string, nothing string")
+    for partition_rows, dealt_out in ((12, False), (columns.VALUES_PER_TASK, True)):
+        counts = columns.distinct_counts(df, partition_rows=partition_rows)
+        counts.explain(True)
+        assert ("RebalancePartitions" in capsys.readouterr().out) == dealt_out
+        assert {r["column"]: r["distinct_count"] for r in counts.collect()} == {"id": 2, "number": 1, "text": 3, "nothing": 0}
+    assert columns.known_counts(df) == {"id": 2, "number": 1, "text": 3, "nothing": 0}
+    assert columns.known_counts(df.limit(0)) == dict.fromkeys(df.columns, 0)
+
+
+def test_known_counts_answer_all_rules_on_columns(spark):
+    df = spark.createDataFrame(
+        [(1, 5.0, "a", None), (2, 5.0, "b", 1), (3, None, "b", 1), (4, 7.0, None, 2)], "key long, price double, side string, rating int"
+    )
+    known = columns.known_counts(df)
+    for rule in (columns.id_like_columns, columns.low_cardinality_categoricals, columns.pick_numeric_target):
+        assert rule(df, known=known).collect() == rule(df).collect()
