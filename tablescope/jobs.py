test_run: take distinct counts once for all rules that choose its columns

Symptom: test_run shuffled over four times the size of its tables.
Evidence: it counted distinct values three times to choose target and groups, and dealt out whole rows before each count. Over 2.3 million orders on 8 local cores, 270 of 558 MB were such rows, and 198 MB the join that drops anomalous orders.
Fix: one count serves identifiers, target and groups; small partitions are counted where they are, and times are dropped before the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1070 -> 626 s, shuffle 5.25 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.44 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 4079 -> 2587 s, shuffle 32.33 -> 14.17 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 2.64 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 733 -> 596 s, shuffle 5.21 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.43 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -305,7 +305,7 @@ def _tested_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def test_run(spark: SparkSession, base_dir: str) -> DataFrame:
     so = read_table(spark, base_dir, ORDERS)
-    kept = materialise(exclude_flagged_rows(spark, base_dir))
+    kept = _tested_orders(spark, base_dir)
     excluded = so.count() - kept.count()
     return runs.test_run(kept, excluded)
 

@@ -9,7 +9,7 @@ row-level work stays in Spark.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,6 +38,7 @@ from tablescope.roles import (
     numeric_columns,
     numeric_long,
     numeric_value,
+    string_columns,
 )
 from tablescope.session import materialise
 from tablescope.sources import results_store
@@ -64,24 +65,25 @@ def with_row_key(df: DataFrame, name: str = "_row_key") -> DataFrame:
 # ---------------------------------------------------------------- tests
 
 
-def _id_like_numeric(df: DataFrame) -> set[str]:
+def _id_like_numeric(df: DataFrame, known: Mapping[str, int] | None = None) -> set[str]:
     nums = numeric_columns(df)
     if not nums:
         return set()
-    ids = columns.id_like_columns(df.select(*nums)).where("id_like").select("column").collect()
+    ids = columns.id_like_columns(df.select(*nums), known).where("id_like").select("column").collect()
     return {r["column"] for r in ids}
 
 
-def choose_target(df: DataFrame, candidates: Sequence[str]) -> str | None:
+def choose_target(df: DataFrame, candidates: Sequence[str], known: Mapping[str, int] | None = None) -> str | None:
     """The numeric target among ``candidates``, by the rule of ``pick_numeric_target``."""
-    return columns.pick_numeric_target(df.select(*candidates)).first()["target"] if candidates else None
+    return columns.pick_numeric_target(df.select(*candidates), known).first()["target"] if candidates else None
 
 
 def test_columns(df: DataFrame) -> tuple[str | None, list[tuple[str, int]]]:
     """The numeric target, and the categorical columns with their numbers of values."""
-    ids = _id_like_numeric(df)
-    target = choose_target(df, [c for c in numeric_columns(df) if c not in ids])
-    groupings = columns.low_cardinality_categoricals(df).where("eligible").collect()
+    known = columns.known_counts(df.select(*numeric_columns(df), *string_columns(df)))
+    ids = _id_like_numeric(df, known)
+    target = choose_target(df, [c for c in numeric_columns(df) if c not in ids], known)
+    groupings = columns.low_cardinality_categoricals(df, known=known).where("eligible").collect()
     return target, [(r["column"], r["distinct_count"]) for r in groupings]
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablescope.operators import anomalies, categorical, clustering, columns, correlation, histogram, hypothesis, normality, outliers, ranks
+from tablescope.plans import runs
 
 
 def test_contingency_has_no_limit_on_values(spark):
@@ -158,3 +159,15 @@ def test_known_counts_answer_all_rules_on_columns(spark):
     known = columns.known_counts(df)
     for rule in (columns.id_like_columns, columns.low_cardinality_categoricals, columns.pick_numeric_target):
         assert rule(df, known=known).collect() == rule(df).collect()
+
+
+def test_columns_of_the_tests_are_chosen_from_one_count(spark, monkeypatch):
+    counted = []
+    count = columns.any_long
+    monkeypatch.setattr(columns, "any_long", lambda df, names: counted.append(names) or count(df, names))
+    rows = [(1, 5.0, "a", "u"), (1, float("nan"), "b", None), (2, 5.0, None, "v"), (3, 7.0, "b", "w")]
+    df = spark.createDataFrame(rows, "key long, price double, side string, kind string")
+    assert runs.test_columns(df) == ("price", [("side", 2), ("kind", 3)])
+    assert counted == [["key", "price", "side", "kind"]]
+    assert runs.test_columns(df.limit(0)) == (None, [("side", 0), ("kind", 0)])
+    assert runs.test_columns(spark.sql("SELECT current_date() AS day")) == (None, [])
