@@ -171,3 +171,18 @@ def test_columns_of_the_tests_are_chosen_from_one_count(spark, monkeypatch):
     assert counted == [["key", "price", "side", "kind"]]
     assert runs.test_columns(df.limit(0)) == (None, [("side", 0), ("kind", 0)])
     assert runs.test_columns(spark.sql("SELECT current_date() AS day")) == (None, [])
+
+
+def test_pearson_does_not_plan_more_for_more_columns(spark, capsys):
+    nan = float("nan")
+    rows = [(1.0, 2.0, None, 5), (2.0, nan, None, 5), (3.0, 5.0, 1.0, 5), (3.0, 5.0, None, 5), (None, 7.0, 2.0, None)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, same int")
+    statistics = []
+    for names in (["a", "b"], df.columns):
+        correlation.pearson_pairs(df, names).explain()
+        statistics.append(capsys.readouterr().out.count("covar_samp"))
+    assert statistics[0] == statistics[1] > 0
+    found = {(r["col_a"], r["col_b"]): (r["n_pairs"], r["r"]) for r in correlation.pearson_pairs(df).collect()}
+    assert found.pop(("a", "b")) == (3, pytest.approx(1.0)) and found.pop(("b", "c")) == (2, pytest.approx(1.0))
+    assert found == {("a", "c"): (1, None), ("a", "same"): (4, None), ("b", "same"): (3, None), ("c", "same"): (1, None)}
+    assert [(r["n_pairs"], r["r"]) for r in correlation.pearson_pairs(df.limit(0)).collect()] == [(0, None)] * 6
