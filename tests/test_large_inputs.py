@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tablescope.operators import anomalies, categorical, clustering, columns, correlation, histogram, hypothesis, normality, outliers, ranks
+from tablescope.operators import anomalies, categorical, clustering, columns, correlation, describe, histogram, hypothesis, normality, outliers, ranks
 from tablescope.plans import runs
 
 
@@ -186,3 +186,14 @@ def test_pearson_does_not_plan_more_for_more_columns(spark, capsys):
     assert found.pop(("a", "b")) == (3, pytest.approx(1.0)) and found.pop(("b", "c")) == (2, pytest.approx(1.0))
     assert found == {("a", "c"): (1, None), ("a", "same"): (4, None), ("b", "same"): (3, None), ("c", "same"): (1, None)}
     assert [(r["n_pairs"], r["r"]) for r in correlation.pearson_pairs(df.limit(0)).collect()] == [(0, None)] * 6
+
+
+def test_profile_works_out_quartiles_once(spark, monkeypatch):
+    asked = []
+    exact = describe.ranks.exact_quantiles
+    monkeypatch.setattr(describe.ranks, "exact_quantiles", lambda *a: asked.append(a) or exact(*a))
+    rows = [(float(v), None, v) for v in (1, 2, 2, 3, 4, 90)] + [(float("nan"), 1.0, None)]
+    df = spark.createDataFrame(rows, "amount double, rare double, n int")
+    found = runs.eda_sections(df)["outliers_iqr"].collect()
+    assert len(asked) == 1
+    assert found == outliers.outliers_iqr(df).collect() and [(r["column"], r["outlier_count"]) for r in found] == [("amount", 1), ("n", 1)]
